@@ -74,8 +74,8 @@ def _local_scan(aggs: Sequence[Running], before: bool, float_cols: set[str]):
             cont = (grp == 1) & (carry_key is not None) & (keys[0] == carry_key)
             seq = g.groupby(grp).cumcount().to_numpy() + 1
             if cont.any():
-                seq = seq + np.where(cont, carry["seq"], 0)
-            out = {"seq": seq}
+                seq = seq + np.where(cont, carry["_pos"], 0)
+            out = {"_pos": seq}
             for a in aggs:
                 v = pdf[a.column]
                 isfloat = a.column in float_cols
@@ -98,11 +98,11 @@ def _local_scan(aggs: Sequence[Running], before: bool, float_cols: set[str]):
                         res = np.where(cont, np.maximum(res, c) if a.func == "max" else np.minimum(res, c), res)
                 out[a.name] = res
             if before:
-                for name in ["seq"] + [a.name for a in aggs]:
+                for name in ["_pos"] + [a.name for a in aggs]:
                     res = out[name]
                     prev = np.empty(n, dtype=object)
                     prev[1:] = res[:-1]
-                    func = "count" if name == "seq" else next(a.func for a in aggs if a.name == name)
+                    func = "count" if name == "_pos" else next(a.func for a in aggs if a.name == name)
                     ident = _IDENTITY[func] if func != "max" else -np.inf
                     if func == "min":
                         ident = np.inf
@@ -116,7 +116,7 @@ def _local_scan(aggs: Sequence[Running], before: bool, float_cols: set[str]):
             # remember the state of the last key for the next batch
             last = n - 1
             carry_key = keys[last]
-            carry = {name: out[name][last] for name in ["seq"] + [a.name for a in aggs]}
+            carry = {name: out[name][last] for name in ["_pos"] + [a.name for a in aggs]}
             res_df = pdf.copy()
             res_df["_lpos"] = np.arange(lpos, lpos + n, dtype="int64")
             lpos += n
@@ -133,8 +133,8 @@ def _local_scan(aggs: Sequence[Running], before: bool, float_cols: set[str]):
                     else:
                         res_df[name] = col.astype("int64")
             if before:
-                res_df["seq_before"] = pd.Series(res_df["seq_before"]).astype("int64")
-            res_df["seq"] = pd.Series(res_df["seq"]).astype("int64")
+                res_df["_pos_before"] = pd.Series(res_df["_pos_before"]).astype("int64")
+            res_df["_pos"] = pd.Series(res_df["_pos"]).astype("int64")
             yield res_df
 
     return run
@@ -147,13 +147,14 @@ def ordered_scan(
     aggs: Sequence[Running] = (),
     before: bool = False,
     partitions: int | None = None,
+    position: str = "seq",
 ) -> DataFrame:
-    """Add ``seq`` (1-based position of each row within ``keys`` in ``order``)
+    """Add ``position`` (1-based position of each row within ``keys`` in ``order``)
     and the running aggregates ``aggs`` up to and including each row.
 
     ``order`` must make the order total up to identical rows. With ``before``
     every output also gets a ``<name>_before`` column holding its value just
-    before the row (``seq_before`` = ``seq - 1``). Null keys form one group.
+    before the row (``<position>_before`` = position - 1). Null keys form one group.
     Select only the columns you need before scanning: every column passes
     through an Arrow batch.
     """
@@ -174,26 +175,26 @@ def ordered_scan(
     }
     fields = list(ranged.schema.fields) + [
         T.StructField("_lpos", T.LongType()),
-        T.StructField("seq", T.LongType()),
+        T.StructField("_pos", T.LongType()),
     ]
     src_types = {f.name: f.dataType for f in d.schema.fields}
     for a in aggs:
         fields.append(T.StructField(a.name, _out_type(a.func, src_types[a.column])))
     if before:
-        fields.append(T.StructField("seq_before", T.LongType()))
+        fields.append(T.StructField("_pos_before", T.LongType()))
         for a in aggs:
             fields.append(T.StructField(a.name + "_before", _out_type(a.func, src_types[a.column])))
     local = ranged.mapInPandas(_local_scan(aggs, before, float_cols), T.StructType(fields))
     local = reliable_checkpoint(local)
 
     # One row per partition: first key, and the local totals of its last key.
-    stat_names = ["seq"] + [a.name for a in aggs]
+    stat_names = ["_pos"] + [a.name for a in aggs]
     summary = local.groupBy("_pid").agg(
         F.min("_k").alias("first_k"),
         F.max_by(F.struct(F.col("_k").alias("last_k"), *[F.col(s) for s in stat_names]), F.col("_lpos")).alias("last"),
     ).select("_pid", "first_k", "last.*")
     by_run = Window.partitionBy("last_k").orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
-    cum = [F.sum("seq").over(by_run).alias("c_seq")]
+    cum = [F.sum("_pos").over(by_run).alias("c__pos")]
     for a in aggs:
         f = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}[a.func]
         cum.append(f(a.name).over(by_run).alias("c_" + a.name))
@@ -219,15 +220,18 @@ def ordered_scan(
             return F.when(hit, F.greatest(c, cc)).otherwise(c)
         return F.when(hit, F.least(c, cc)).otherwise(c)
 
-    outs = {"seq": combine("seq", "count", "carry_seq")}
+    outs = {"_pos": combine("_pos", "count", "carry__pos")}
     for a in aggs:
         outs[a.name] = combine(a.name, a.func, "carry_" + a.name)
     if before:
-        outs["seq_before"] = combine("seq_before", "count", "carry_seq")
+        outs["_pos_before"] = combine("_pos_before", "count", "carry__pos")
         for a in aggs:
             outs[a.name + "_before"] = combine(a.name + "_before", a.func, "carry_" + a.name)
     base_cols = [c for c in df.columns]
-    return joined.select(*base_cols, *[v.cast(local.schema[k].dataType).alias(k) for k, v in outs.items()])
+    names = {"_pos": position, "_pos_before": position + "_before"}
+    return joined.select(
+        *base_cols, *[v.cast(local.schema[k].dataType).alias(names.get(k, k)) for k, v in outs.items()]
+    )
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = (), name: str = "rank") -> DataFrame:
@@ -235,5 +239,5 @@ def global_rank(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = ()
 
     Distributed: a range-partitioned scan, never a single-task window.
     """
-    ranked = ordered_scan(df, keys, order)
-    return ranked.withColumnRenamed("seq", name).withColumn(name, F.col(name).cast("int"))
+    ranked = ordered_scan(df, keys, order, position=name)
+    return ranked.withColumn(name, F.col(name).cast("int"))
