@@ -312,3 +312,173 @@ def late_rows_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.where(F.col("route") == "too_late").select(
         "seq", "key", "event_ms", "value", F.timestamp_millis("w_start").alias("window_start")
     )
+
+
+def final_window_counts_stream(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,
+                               window_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> DataFrame:
+    """Stream keyed lines and append each window's count of on-time rows to
+    CSV files once, when the watermark makes it final.
+
+    Per micro-batch: the largest event time of earlier batches is read from a
+    progress folder (written per batch id, so a replay reads the same value),
+    rows are routed with the per-row watermark, on-time rows are stored, and
+    the windows that became final in this batch are written as CSV under the
+    batch id (a replay overwrites its own files). When the input is exhausted
+    the remaining windows are final too and are written under ``end``.
+    """
+    from ripplekit.streaming.runner import batch_order, run_until_caught_up, write_batch
+
+    rows_dir, progress_dir, csv_dir = f"{out}/rows", f"{out}/progress", f"{out}/csv"
+
+    def carried(batch_id: int):
+        try:
+            prog = spark.read.parquet(progress_dir)
+        except Exception:
+            return None
+        got = prog.where(batch_order() < batch_id).agg(F.max("max_ms")).first()[0]
+        return got
+
+    def finals(lo_wm, hi_wm, tag) -> None:
+        stored = spark.read.parquet(rows_dir)
+        end_cut = F.col("w_end") - 1
+        cond = F.lit(True) if hi_wm is None else (end_cut <= F.lit(hi_wm))
+        if lo_wm is not None:
+            cond = cond & (end_cut > F.lit(lo_wm))
+        counts = stored.where(cond).groupBy("key", "w_start", "w_end").agg(F.count(F.lit(1)).alias("count"))
+        write_batch(counts.select("key", "w_start", "w_end", "count"), csv_dir, tag, fmt="csv")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        prev_max = carried(batch_id)
+        valid = parse_keyed_lines(batch).where("valid").select("seq", "key", "event_ms", "value")
+        routed = with_watermark_routes(valid, delay_ms=delay_ms, window_ms=window_ms, carried_max=prev_max)
+        write_batch(routed.where(F.col("route") == "on_time").select("seq", "key", "event_ms", "w_start", "w_end"),
+                    rows_dir, batch_id)
+        batch_max = valid.agg(F.max("event_ms")).first()[0]
+        new_max = max([m for m in (prev_max, batch_max) if m is not None], default=None)
+        write_batch(spark.createDataFrame([(new_max,)], "max_ms bigint"), progress_dir, batch_id)
+        if new_max is not None:
+            finals(None if prev_max is None else prev_max - delay_ms, new_max - delay_ms, batch_id)
+
+    run_until_caught_up(lines.writeStream.foreachBatch(process), checkpoint)
+    last = spark.read.parquet(progress_dir).agg(F.max("max_ms")).first()[0]
+    if last is not None:
+        finals(last - delay_ms, None, "end")
+    back = spark.read.schema("key string, w_start bigint, w_end bigint, count bigint, batch_id string").csv(csv_dir)
+    return back.select(
+        "key", F.timestamp_millis("w_start").alias("window_start"), F.timestamp_millis("w_end").alias("window_end"), "count"
+    )
+
+
+def window_results_to_files(spark: SparkSession, data_dir: str, out: str | None = None,
+                            checkpoint: str | None = None) -> DataFrame:
+    """Final 5 s window counts of the keyed-line stream, appended as CSV."""
+    from ripplekit.streaming.runner import stream_table
+
+    base = work_path(spark, "window_files")
+    return final_window_counts_stream(
+        spark, stream_table(spark, data_dir, "keyed_lines"), out or f"{base}/out", checkpoint or f"{base}/checkpoint"
+    )
+
+
+# Reference SQL (DuckDB dialect) for the keyed-line jobs, used by the tests.
+_VALID_LINES_SQL = """
+WITH p AS (SELECT seq, string_split(line, ' ') AS f FROM keyed_lines),
+v AS (
+  SELECT seq, f[1] AS key, CAST(f[2] AS BIGINT) AS event_ms, CAST(f[3] AS BIGINT) AS value, f[3] AS value_text
+  FROM p
+  WHERE len(f) = 3 AND f[1] <> '' AND regexp_full_match(f[2], '[0-9]+') AND regexp_full_match(f[3], '-?[0-9]+')
+)
+"""
+
+LINE_VALIDATION_SQL = """
+WITH p AS (SELECT seq, string_split(line, ' ') AS f FROM keyed_lines),
+c AS (SELECT seq, f, coalesce(len(f) = 3 AND f[1] <> '' AND regexp_full_match(f[2], '[0-9]+')
+                              AND regexp_full_match(f[3], '-?[0-9]+'), false) AS ok FROM p)
+SELECT seq, ok AS valid, CASE WHEN ok THEN f[1] END AS key, CASE WHEN ok THEN CAST(f[2] AS BIGINT) END AS event_ms,
+       CASE WHEN ok THEN CAST(f[3] AS BIGINT) END AS value
+FROM c
+"""
+
+TUMBLING_COUNTS_SQL = _VALID_LINES_SQL + """
+SELECT key, make_timestamp((event_ms // 5000) * 5000 * 1000) AS window_start,
+       make_timestamp(((event_ms // 5000) * 5000 + 5000) * 1000) AS window_end, CAST(count(*) AS BIGINT) AS count
+FROM v GROUP BY ALL
+"""
+
+SLIDING_COUNTS_SQL = _VALID_LINES_SQL + """
+, w AS (SELECT key, (event_ms // 5000) * 5000 - k * 5000 AS s FROM v, (SELECT unnest([0, 1]) AS k))
+SELECT key, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 10000) * 1000) AS window_end,
+       CAST(count(*) AS BIGINT) AS count
+FROM w GROUP BY key, s
+"""
+
+SLIDING_SUMS_SQL = _VALID_LINES_SQL + """
+, w AS (SELECT key, value, event_ms, (event_ms // 2000) * 2000 - k * 2000 AS s FROM v, (SELECT unnest([0, 1, 2]) AS k))
+SELECT key, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 5000) * 1000) AS window_end,
+       CAST(sum(value) AS BIGINT) AS total
+FROM w WHERE event_ms < s + 5000 GROUP BY key, s
+"""
+
+UNKEYED_SUMS_SQL = _VALID_LINES_SQL + """
+SELECT make_timestamp((event_ms // 2000) * 2000 * 1000) AS window_start,
+       make_timestamp(((event_ms // 2000) * 2000 + 2000) * 1000) AS window_end,
+       CAST(sum(value) AS BIGINT) AS total, CAST(count(*) AS BIGINT) AS rows
+FROM v GROUP BY ALL
+"""
+
+MAX_VALUE_TEXT_SQL = _VALID_LINES_SQL + """
+SELECT key, make_timestamp((event_ms // 5000) * 5000 * 1000) AS window_start,
+       make_timestamp(((event_ms // 5000) * 5000 + 5000) * 1000) AS window_end, max(value_text) AS max_value
+FROM v GROUP BY ALL
+"""
+
+SEEDED_WINDOW_COUNTS_SQL = _VALID_LINES_SQL + """
+SELECT key, make_timestamp((event_ms // 5000) * 5000 * 1000) AS window_start,
+       make_timestamp(((event_ms // 5000) * 5000 + 5000) * 1000) AS window_end, CAST(100 + count(*) AS BIGINT) AS folded
+FROM v GROUP BY ALL
+"""
+
+WINDOW_CONTENTS_SQL = _VALID_LINES_SQL + """
+SELECT key, make_timestamp((event_ms // 5000) * 5000 * 1000) AS window_start,
+       make_timestamp(((event_ms // 5000) * 5000 + 5000) * 1000) AS window_end,
+       list(event_ms ORDER BY event_ms, seq) AS event_times, list(value ORDER BY event_ms, seq) AS values
+FROM v GROUP BY ALL
+"""
+
+SESSIONS_SQL = _VALID_LINES_SQL + """
+, g AS (SELECT *, CASE WHEN lag(event_ms) OVER w IS NULL OR event_ms - lag(event_ms) OVER w > 5000 THEN 1 ELSE 0 END AS st
+        FROM v WINDOW w AS (PARTITION BY key ORDER BY event_ms, seq)),
+s AS (SELECT *, sum(st) OVER (PARTITION BY key ORDER BY event_ms, seq ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT key, make_timestamp(min(event_ms) * 1000) AS session_start, make_timestamp((max(event_ms) + 5000) * 1000) AS session_end,
+       CAST(count(*) AS BIGINT) AS rows, CAST(sum(value) AS BIGINT) AS total
+FROM s GROUP BY key, sid
+"""
+
+SLIDING_COUNT_WINDOW_SQL = _VALID_LINES_SQL + """
+, r AS (SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY seq) AS rn,
+               sum(value) OVER (PARTITION BY key ORDER BY seq ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS t FROM v)
+SELECT key, CAST(rn AS BIGINT) AS row_no, CAST(t AS BIGINT) AS total FROM r WHERE rn % 2 = 0
+"""
+
+TUMBLING_COUNT_WINDOW_SQL = _VALID_LINES_SQL + """
+, r AS (SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY seq) AS rn FROM v)
+SELECT key, CAST((rn - 1) // 5 + 1 AS BIGINT) AS group_no, CAST(sum(value) AS BIGINT) AS total
+FROM r GROUP BY key, (rn - 1) // 5 HAVING count(*) = 5
+"""
+
+PARITY_ROUTES_SQL = _VALID_LINES_SQL + """
+SELECT seq, CASE WHEN value % 2 = 0 THEN 'even' ELSE 'odd' END AS route,
+       CASE WHEN value % 2 = 0 THEN 'even' ELSE 'odd' END || CAST(value AS VARCHAR) AS tagged
+FROM v
+"""
+
+TOO_LATE_ROWS_SQL = _VALID_LINES_SQL + """
+, m AS (SELECT *, max(event_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3000 AS wm,
+               (event_ms // 5000) * 5000 AS ws FROM v)
+SELECT seq, key, event_ms, value, make_timestamp(ws * 1000) AS window_start FROM m
+WHERE wm IS NOT NULL AND wm >= ws + 5000 - 1 + 2000
+"""
+
+KEY_VALUE_TEXT_SQL = "SELECT CAST(seq AS VARCHAR) AS key, line AS value FROM keyed_lines"
+
+SEQUENCE_PAIRS_SQL = "SELECT seq, line FROM keyed_lines"

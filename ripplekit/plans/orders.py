@@ -21,7 +21,11 @@ from ripplekit.operators.scan import Running, ordered_scan
 from ripplekit.session import table, work_path
 
 ORDER_SCHEMA = "order_id string, user_id bigint, money bigint, create_time bigint"
-_ORDER = [F.col("create_time").asc_nulls_first(), F.col("order_id").asc_nulls_first()]
+
+
+def _arrival_order() -> list:
+    """Each user's orders by create_time, then order_id."""
+    return [F.col("create_time").asc_nulls_first(), F.col("order_id").asc_nulls_first()]
 
 
 def orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +130,7 @@ def order_running_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's running money after every order (ordered scan, so a hot
     user is spread over many tasks)."""
     rows = orders(spark, data_dir).where(F.col("user_id").isNotNull()).select("user_id", "order_id", "money", "create_time")
-    scanned = ordered_scan(rows, ["user_id"], _ORDER, [Running("running_money", "sum", "money")])
+    scanned = ordered_scan(rows, ["user_id"], _arrival_order(), [Running("running_money", "sum", "money")])
     return scanned.select("user_id", "seq", "order_id", "running_money")
 
 
@@ -140,7 +144,7 @@ def order_summary_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
         Running("mx", "max", "money"),
         Running("mn", "min", "money"),
     ]
-    s = ordered_scan(rows, ["user_id"], _ORDER, aggs, before=True)
+    s = ordered_scan(rows, ["user_id"], _arrival_order(), aggs, before=True)
 
     def summary(op: str, suffix: str, count_col: str):
         total = F.when(F.col("nn" + suffix) > 0, F.col("total" + suffix))
@@ -167,7 +171,7 @@ def order_average_every_three(spark: SparkSession, data_dir: str, n: int = 3) ->
         .where(F.col("user_id").isNotNull() & F.col("money").isNotNull())
         .select("user_id", "order_id", "money", "create_time")
     )
-    s = ordered_scan(rows, ["user_id"], _ORDER)
+    s = ordered_scan(rows, ["user_id"], _arrival_order())
     groups = s.groupBy("user_id", (F.floor((F.col("seq") - 1) / n) + 1).cast("bigint").alias("group_no")).agg(
         F.sum("money").alias("s"), F.count(F.lit(1)).alias("c")
     )
@@ -254,3 +258,99 @@ def json_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or work_path(spark, "orders_json")
     write_json(orders(spark, data_dir), out_dir)
     return read_json(spark, out_dir, ORDER_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect) for the order jobs, used by the tests.
+SUMMARY_BY_USER_SQL = """
+SELECT user_id, CAST(sum(money) AS BIGINT) AS total_money, max(money) AS max_money, min(money) AS min_money,
+       CAST(count(*) AS BIGINT) AS order_count
+FROM order_stream GROUP BY user_id
+"""
+
+MAX_MONEY_BY_USER_SQL = "SELECT user_id, max(money) AS max_money FROM order_stream GROUP BY user_id"
+
+MIN_MONEY_ROW_SQL = """
+SELECT user_id, order_id, money, create_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY money, create_time, order_id) AS rn
+  FROM order_stream WHERE money IS NOT NULL
+) WHERE rn = 1
+"""
+
+MAX_MONEY_ROW_SQL = """
+SELECT user_id, order_id, money, create_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY money DESC, create_time DESC, order_id DESC) AS rn
+  FROM order_stream WHERE money IS NOT NULL
+) WHERE rn = 1
+"""
+
+MONEY_BY_USER_DAY_SQL = """
+SELECT user_id, CAST(DATE '1970-01-01' + CAST(floor(create_time / 86400000) AS INTEGER) AS DATE) AS day,
+       CAST(sum(money) AS BIGINT) AS money, CAST(count(*) AS BIGINT) AS orders
+FROM order_stream GROUP BY ALL
+"""
+
+DISTINCT_ORDERS_SQL = "SELECT DISTINCT order_id, user_id, money, create_time FROM order_stream"
+
+TOTAL_WITH_FIRST_ORDER_SQL = """
+SELECT arg_min(order_id, (create_time, order_id)) AS first_order_id, CAST(sum(money) AS BIGINT) AS total_money,
+       CAST(count(*) AS BIGINT) AS orders
+FROM order_stream HAVING count(*) > 0
+"""
+
+SEEDED_TOTAL_SQL = "SELECT CAST(10 + coalesce(sum(money), 0) AS BIGINT) AS total FROM order_stream"
+
+MEAN_MONEY_BY_USER_SQL = "SELECT user_id, CAST(avg(money) AS DOUBLE) AS mean_money FROM order_stream GROUP BY user_id"
+
+ORDERS_PER_MINUTE_SQL = """
+WITH m AS (SELECT range AS m FROM range(CAST(epoch(TIMESTAMP '2025-06-03 00:00:00') AS BIGINT) // 60,
+                                        CAST(epoch(TIMESTAMP '2025-06-03 00:00:00') AS BIGINT) // 60 + 1440)),
+o AS (SELECT create_time // 60000 AS m, count(*) AS n, coalesce(sum(money), 0) AS s FROM order_stream GROUP BY 1)
+SELECT make_timestamp(m.m * 60000000) AS minute_start, CAST(coalesce(o.n, 0) AS BIGINT) AS orders,
+       CAST(coalesce(o.s, 0) AS BIGINT) AS money
+FROM m LEFT JOIN o ON m.m = o.m
+"""
+
+RUNNING_MONEY_SQL = """
+SELECT user_id, CAST(row_number() OVER w AS BIGINT) AS seq, order_id,
+       CAST(coalesce(sum(money) OVER w, 0) AS BIGINT) AS running_money
+FROM order_stream WHERE user_id IS NOT NULL
+WINDOW w AS (PARTITION BY user_id ORDER BY create_time, order_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+SUMMARY_CHANGELOG_SQL = """
+WITH s AS (
+  SELECT user_id, CAST(row_number() OVER w AS BIGINT) AS seq,
+         CAST(sum(money) OVER w AS BIGINT) AS total_money, max(money) OVER w AS max_money,
+         min(money) OVER w AS min_money, CAST(count(*) OVER w AS BIGINT) AS order_count
+  FROM order_stream
+  WINDOW w AS (PARTITION BY user_id ORDER BY create_time, order_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT user_id, seq, CASE WHEN seq = 1 THEN '+I' ELSE '+U' END AS op, total_money, max_money, min_money, order_count
+FROM s
+UNION ALL
+SELECT a.user_id, a.seq, '-U', b.total_money, b.max_money, b.min_money, b.order_count
+FROM s a JOIN s b ON a.user_id IS NOT DISTINCT FROM b.user_id AND b.seq = a.seq - 1
+"""
+
+AVERAGE_OF_THREE_SQL = """
+WITH s AS (
+  SELECT user_id, money, row_number() OVER (PARTITION BY user_id ORDER BY create_time, order_id) AS rn
+  FROM order_stream WHERE user_id IS NOT NULL AND money IS NOT NULL
+)
+SELECT user_id, CAST((rn - 1) // 3 + 1 AS BIGINT) AS group_no, CAST(trunc(sum(money) / 3) AS BIGINT) AS avg_money
+FROM s GROUP BY user_id, (rn - 1) // 3 HAVING count(*) = 3
+"""
+
+ORDERS_WITH_STUDENT_SQL = """
+SELECT o.order_id, o.user_id, o.money, o.create_time, coalesce(s.name, '') AS student_name
+FROM order_stream o LEFT JOIN students s ON s.id = o.user_id
+"""
+
+TOP_TEN_ORDERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY money DESC, order_id, create_time, user_id NULLS LAST) AS INTEGER) AS rank,
+       order_id, user_id, money, create_time
+FROM (SELECT DISTINCT * FROM order_stream WHERE money IS NOT NULL)
+ORDER BY money DESC, order_id, create_time, user_id NULLS LAST LIMIT 10
+"""
+
+ORDER_ROWS_SQL = "SELECT order_id, user_id, money, create_time FROM order_stream"

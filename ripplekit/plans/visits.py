@@ -104,3 +104,26 @@ def text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = out_dir or work_path(spark, "text_export")
     write_lines(table(spark, data_dir, "visit_urls").select(F.coalesce("url", F.lit("")).alias("line")), out_dir, mode="overwrite")
     return read_lines(spark, out_dir)
+
+
+# Reference SQL (DuckDB dialect) for the visit rankings, used by the tests.
+_TEACHER_VISITS_SQL = """
+WITH p AS (SELECT split_part(split_part(url, '/', 3), '.', 1) AS subject, split_part(url, '/', 4) AS teacher
+           FROM visit_urls),
+c AS (SELECT subject, teacher, CAST(count(*) AS BIGINT) AS visits FROM p
+      WHERE subject <> '' AND teacher <> '' GROUP BY subject, teacher)
+"""
+
+TEACHER_RANKS_SQL = _TEACHER_VISITS_SQL + """
+SELECT subject, teacher, visits,
+       CAST(row_number() OVER (PARTITION BY subject ORDER BY visits DESC, teacher) AS INTEGER) AS rank
+FROM c
+"""
+
+BEST_TEACHER_SQL = _TEACHER_VISITS_SQL + """
+SELECT subject, teacher, visits FROM (
+  SELECT *, row_number() OVER (PARTITION BY subject ORDER BY visits DESC, teacher) AS rn FROM c
+) WHERE rn = 1
+"""
+
+URL_LINES_SQL = "SELECT url AS line FROM visit_urls"

@@ -111,3 +111,35 @@ def popular_url_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ranked = global_rank(counts, [F.col("visits").desc(), F.col("tail").asc()])
     return ranked.select("rank", "tail", "visits")
+
+
+# Reference SQL (DuckDB dialect) for the web-log jobs, used by the tests.
+VIEWS_AND_VISITORS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS page_views,
+       CAST(count(DISTINCT split_part(line, ' ', 1)) AS BIGINT) AS unique_visitors
+FROM access_log
+"""
+
+TOP_REFERRERS_SQL = """
+WITH f AS (SELECT string_split(regexp_replace(line, ' +$', ''), ' ') AS f FROM access_log),
+r AS (SELECT f[11] AS referrer, CAST(count(*) AS BIGINT) AS hits FROM f WHERE len(f) >= 11 GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, referrer) AS INTEGER) AS rank, referrer, hits
+FROM r ORDER BY hits DESC, referrer LIMIT 5
+"""
+
+HITS_PER_CLIENT_SQL = """
+WITH u AS (
+  SELECT split_part(line, ' ', 1) AS client, 1 AS a, 0 AS h FROM access_log
+  UNION ALL
+  SELECT string_split(line, '|')[2], 0, 1 FROM http_log WHERE len(string_split(line, '|')) >= 2
+)
+SELECT client, CAST(sum(a) AS BIGINT) AS access_hits, CAST(sum(h) AS BIGINT) AS http_hits,
+       CAST(count(*) AS BIGINT) AS hits
+FROM u WHERE client <> '' GROUP BY client
+"""
+
+VISITS_PER_URL_TAIL_SQL = """
+WITH c AS (SELECT regexp_extract(url, '[^/]*$') AS tail, CAST(count(*) AS BIGINT) AS visits
+           FROM visit_urls GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY visits DESC, tail) AS INTEGER) AS rank, tail, visits FROM c
+"""

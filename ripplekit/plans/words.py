@@ -28,3 +28,16 @@ def word_prefix_filter(spark: SparkSession, data_dir: str, prefix: str = "h") ->
     """Occurrences of the words starting with ``prefix`` (case-sensitive)."""
     words = words_of(table(spark, data_dir, "word_lines"))
     return words.where(F.col("word").startswith(prefix)).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+# Reference SQL (DuckDB dialect) for the batch word counts, used by the tests.
+LOWER_WORD_COUNTS_SQL = """
+SELECT word, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT unnest(string_split(lower(line), ' ')) AS word FROM word_lines) WHERE word <> '' GROUP BY word
+"""
+
+PREFIX_WORD_COUNTS_SQL = """
+SELECT word, CAST(count(*) AS BIGINT) AS occurrences
+FROM (SELECT unnest(string_split(line, ' ')) AS word FROM word_lines)
+WHERE word <> '' AND starts_with(word, 'h') GROUP BY word
+"""
