@@ -380,7 +380,7 @@ def window_results_to_files(spark: SparkSession, data_dir: str, out: str | None
     )
 
 
-# Reference SQL (DuckDB dialect) for the keyed-line jobs, used by the tests.
+# Expected-result SQL (DuckDB dialect) for the keyed-line jobs, used by the tests.
 _VALID_LINES_SQL = """
 WITH p AS (SELECT seq, string_split(line, ' ') AS f FROM keyed_lines),
 v AS (

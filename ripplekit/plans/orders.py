@@ -260,7 +260,7 @@ def json_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return read_json(spark, out_dir, ORDER_SCHEMA)
 
 
-# Reference SQL (DuckDB dialect) for the order jobs, used by the tests.
+# Expected-result SQL (DuckDB dialect) for the order jobs, used by the tests.
 SUMMARY_BY_USER_SQL = """
 SELECT user_id, CAST(sum(money) AS BIGINT) AS total_money, max(money) AS max_money, min(money) AS min_money,
        CAST(count(*) AS BIGINT) AS order_count

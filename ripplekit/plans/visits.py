@@ -106,7 +106,7 @@ def text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return read_lines(spark, out_dir)
 
 
-# Reference SQL (DuckDB dialect) for the visit rankings, used by the tests.
+# Expected-result SQL (DuckDB dialect) for the visit rankings, used by the tests.
 _TEACHER_VISITS_SQL = """
 WITH p AS (SELECT split_part(split_part(url, '/', 3), '.', 1) AS subject, split_part(url, '/', 4) AS teacher
            FROM visit_urls),

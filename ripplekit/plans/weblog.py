@@ -113,7 +113,7 @@ def popular_url_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("rank", "tail", "visits")
 
 
-# Reference SQL (DuckDB dialect) for the web-log jobs, used by the tests.
+# Expected-result SQL (DuckDB dialect) for the web-log jobs, used by the tests.
 VIEWS_AND_VISITORS_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS page_views,
        CAST(count(DISTINCT split_part(line, ' ', 1)) AS BIGINT) AS unique_visitors

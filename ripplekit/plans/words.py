@@ -30,7 +30,7 @@ def word_prefix_filter(spark: SparkSession, data_dir: str, prefix: str = "h") ->
     return words.where(F.col("word").startswith(prefix)).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-# Reference SQL (DuckDB dialect) for the batch word counts, used by the tests.
+# Expected-result SQL (DuckDB dialect) for the batch word counts, used by the tests.
 LOWER_WORD_COUNTS_SQL = """
 SELECT word, CAST(count(*) AS BIGINT) AS count
 FROM (SELECT unnest(string_split(lower(line), ' ')) AS word FROM word_lines) WHERE word <> '' GROUP BY word
