@@ -42,6 +42,21 @@ def _least_overlap(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-(a + b) * percent // (100 + percent))
 
 
+def _length(n, percent: int):
+    """How many of a set's first shingles can decide: one must be shared with every set similar to it."""
+    return n - -(-n * percent // 100) + 1
+
+
+def _least_shared(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Of the first shingles of two sets, how many both must have to reach the similarity.
+
+    All but the last ``need - 1`` shingles of either set hold a common one if
+    ``need`` are common at all, and each further place holds one more.
+    """
+    need = _least_overlap(a, b, percent)
+    return np.minimum(_length(a, percent) - a, _length(b, percent) - b) + need
+
+
 def _rank_classes(summary: DataFrame) -> np.ndarray:
     """How common the shingles of each hash cell are: 0 for ordinary, else the logarithm of the excess."""
 
@@ -97,14 +112,13 @@ def _incidence(size: int, percent: int, classes: np.ndarray, blocks: int):
             token = np.concatenate([w[0] for w in waiting.values()])
             count = [len(w[0]) for w in waiting.values()]
             node, n = np.repeat(np.fromiter(waiting, np.uint64, len(waiting)), count), np.repeat([w[1] for w in waiting.values()], count).astype(np.int32)
-            place = np.concatenate([np.arange(c) for c in count]).astype(np.int32)
             # Very common shingles are dealt over several blocks, by set.
             shares = np.maximum(1, 2.0 ** classes[(token >> np.uint64(45)).astype(np.int64)] / BLOCK_ENTRIES).astype(np.uint64)
             block = (((token >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)) + mix(node) % shares).astype(np.int64) % blocks
             order = np.argsort(block, kind="stable")
             ends = np.flatnonzero(np.diff(block[order], append=-1)) + 1
             cut = lambda values: pa.array([p.tobytes() for p in np.split(values[order], ends[:-1])], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(block[order][ends - 1]), cut(token), cut(node), cut(n), cut(place)], names=["block", "token", "node", "n", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(block[order][ends - 1]), cut(token), cut(node), cut(n)], names=["block", "token", "node", "n"])
 
         for batch in batches:
             for _, own in _sets(batch.column("text"), size):
@@ -114,7 +128,7 @@ def _incidence(size: int, percent: int, classes: np.ndarray, blocks: int):
                 if name in waiting:
                     continue
                 n = len(own)
-                length = n - -(-n * percent // 100) + 1
+                length = _length(n, percent)
                 order = np.lexsort((own, classes[(own >> np.uint64(45)).astype(np.int64)]))[:length]
                 waiting[name] = (own[order], n)
                 entries += length
@@ -127,58 +141,85 @@ def _incidence(size: int, percent: int, classes: np.ndarray, blocks: int):
     return run
 
 
-_PRODUCT = "a long, b long, shared long, token long, node long, n int, place int"
+_PRODUCT = "a long, b long, shared long, centred long, least long, token long, node long, n int"
 
 
 def _product(percent: int):
     """Multiply a block by its transpose: pairs of sets and how many shingles they share here.
 
-    Pairs too unlike in size, or that meet too late in their order, are
-    discarded. A shingle of many sets pairs them with one of them only, and its
-    column is handed on.
+    Pairs too unlike in size are discarded. A shingle of many sets pairs them
+    with one of them only, counted as ``centred``, and its column is handed on.
     """
 
-    def fits(n, place, i, j):
-        need = _least_overlap(n[i].astype(np.int64), n[j].astype(np.int64), percent)
-        return (need <= np.minimum(n[i], n[j])) & (place[i] + need <= n[i]) & (place[j] + need <= n[j])
-
     def run(parts: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(parts.column(name).to_pylist()), kind)
-        token, node, n, place = read("token", np.uint64), read("node", np.uint64), read("n", np.int32), read("place", np.int32)
+        token, node, n = read("token", np.uint64), read("node", np.uint64), read("n", np.int32).astype(np.int64)
         order = np.lexsort((node, token))
         new = np.ones(len(order), bool)
         new[1:] = (np.diff(token[order]) != 0) | (np.diff(node[order]) != 0)
         order = order[new]
-        token, node, n, place = token[order], node[order], n[order], place[order]
+        token, node, n = token[order], node[order], n[order]
         starts = np.flatnonzero(np.diff(token, prepend=~token[:1]) != 0)
         widths = np.diff(np.append(starts, len(token)))
         lefts, rights = [], []
         for width in range(2, SMALL_COLUMN + 1):
             of = starts[widths == width]
             i, j = np.triu_indices(width, 1)
-            left, right = (of[:, None] + i).ravel(), (of[:, None] + j).ravel()
-            ok = fits(n, place, left, right)
-            lefts.append(left[ok])
-            rights.append(right[ok])
+            lefts.append((of[:, None] + i).ravel())
+            rights.append((of[:, None] + j).ravel())
+        small = sum(map(len, lefts))
         wide = widths > SMALL_COLUMN
         spread = mix(node)
         opened = [np.arange(s, s + w) for s, w in zip(starts[wide], widths[wide], strict=True)]
         for rows in opened:
-            centre = np.full(len(rows), rows[np.argmin(spread[rows])])
-            ok = (centre != rows) & fits(n, place, centre, rows)
-            lefts.append(centre[ok])
-            rights.append(rows[ok])
-        a, b = node[np.concatenate(lefts)].view(np.int64), node[np.concatenate(rights)].view(np.int64)
-        pairs, shared = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1, return_counts=True) if len(a) else (np.empty((2, 0), np.int64), np.empty(0, np.int64))
+            lefts.append(np.full(len(rows), rows[np.argmin(spread[rows])]))
+            rights.append(rows)
+        left, right = np.concatenate(lefts), np.concatenate(rights)
+        centred = np.arange(len(left)) >= small
+        fits = (left != right) & (_least_overlap(n[left], n[right], percent) <= np.minimum(n[left], n[right]))
+        left, right, centred = left[fits], right[fits], centred[fits]
+        turned = node[left].view(np.int64) > node[right].view(np.int64)
+        left, right = np.where(turned, right, left), np.where(turned, left, right)
+        order = np.lexsort((node[right], node[left]))
+        left, right, centred = left[order], right[order], centred[order]
+        first = np.flatnonzero((np.diff(node[left], prepend=0) != 0) | (np.diff(node[right], prepend=0) != 0) | (np.arange(len(left)) == 0))
+        met = np.add.reduceat(np.stack([~centred, centred]).astype(np.int64), first, axis=1) if len(first) else np.empty((2, 0), np.int64)
+        left, right = left[first], right[first]
         opened = np.concatenate(opened) if opened else np.empty(0, np.int64)
-        p, q = len(shared), len(opened)
-        lead = lambda values, kind: pa.chunked_array([pa.array(values, kind), pa.nulls(q, kind)])
-        tail = lambda values, kind: pa.chunked_array([pa.nulls(p, kind), pa.array(values[opened], kind)])
-        return pa.table({"a": lead(pairs[0], pa.int64()), "b": lead(pairs[1], pa.int64()), "shared": lead(shared, pa.int64()), "token": tail(token.view(np.int64), pa.int64()), "node": tail(node.view(np.int64), pa.int64()), "n": tail(n, pa.int32()), "place": tail(place, pa.int32())})
+        lead = lambda values: pa.chunked_array([pa.array(values, pa.int64()), pa.nulls(len(opened), pa.int64())])
+        tail = lambda values, kind: pa.chunked_array([pa.nulls(len(left), kind), pa.array(values[opened], kind)])
+        return pa.table(
+            {
+                "a": lead(node[left].view(np.int64)),
+                "b": lead(node[right].view(np.int64)),
+                "shared": lead(met[0]),
+                "centred": lead(met[1]),
+                "least": lead(_least_shared(n[left], n[right], percent)),
+                "token": tail(token.view(np.int64), pa.int64()),
+                "node": tail(node.view(np.int64), pa.int64()),
+                "n": tail(n.astype(np.int32), pa.int32()),
+            }
+        )
 
     return run
 
 
+def _whole_sets(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """The shingle sets that ``pairs`` name, read again from the texts."""
+    possible = MembershipFilter(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {}
+            for _, own in _sets(batch.column("text"), size):
+                if len(own) and (name := _name(own)) not in found and possible(np.array([name]))[0]:
+                    found[name] = own.tobytes()
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(list(found), np.uint64).view(np.int64)), pa.array(list(found.values()), pa.binary())], names=["node", "own"])
+
+    return stored(texts.mapInArrow(run, "node long, own binary").dropDuplicates(["node"]), "whole-sets")
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` whose whole shingle sets reach the similarity."""
 
@@ -195,6 +236,26 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(test, "a long, b long")
 
 
+def _decide(pairs: DataFrame, links: DataFrame | None, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Compare ``pairs`` until each is linked, refuted, or within one component.
+
+    In two rounds every set meets the partner it shares most with; what is then
+    still apart is compared in full. Returns all links, and the component of each linked set.
+    """
+    for last in (False, False, True):
+        chosen = pairs if last else pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
+        new = stored(_links(chosen.select("a", "b"), sets, percent), "links")
+        links = new if links is None else links.union(new)
+        labels = stored(connected_components(links), "labels")
+        if not last:
+            of = lambda name: labels.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+            rest = pairs.join(chosen, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
+            pairs = stored(rest.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b", "shared"), "pairs")
+            if pairs.isEmpty():
+                break
+    return links, labels
+
+
 def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` of their word shingles.
 
@@ -220,56 +281,38 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5, id_col:
     total = named.agg(F.sum("n")).first()[0] or 0
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total * (100 - percent) // 100 // BLOCK_ENTRIES + 1)
     texts = rows.select("text")
-    entries = texts.mapInArrow(_incidence(size, percent, classes, blocks), "block long, token binary, node binary, n binary, place binary")
+    entries = texts.mapInArrow(_incidence(size, percent, classes, blocks), "block long, token binary, node binary, n binary")
     product = stored(entries.groupBy("block").applyInArrow(_product(percent), _PRODUCT), "overlaps")
-    pairs = stored(product.where("a IS NOT NULL").groupBy("a", "b").agg(F.sum("shared").alias("shared")), "pairs")
-    opened = product.where("node IS NOT NULL").select("token", "node", "n", "place")
+    met = product.where("a IS NOT NULL").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.sum("centred").alias("centred"), F.first("least").alias("least"))
+    met = stored(met, "met")
+    pairs = met.where("shared + centred >= least").select("a", "b", (F.col("shared") + F.col("centred")).alias("shared"))
+    opened = product.where("node IS NOT NULL").select("token", "node", "n")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(opened.select("node")).distinct()
-    possible = MembershipFilter(wanted)
+    sets = _whole_sets(texts, pairs, size)
 
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {}
-            for _, own in _sets(batch.column("text"), size):
-                if len(own) and (name := _name(own)) not in found and possible(np.array([name]))[0]:
-                    found[name] = own.tobytes()
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(list(found), np.uint64).view(np.int64)), pa.array(list(found.values()), pa.binary())], names=["node", "own"])
-
-    sets = stored(texts.mapInArrow(whole_sets, "node long, own binary").dropDuplicates(["node"]), "whole-sets")
-
-    # First each set against the partner it shares most with, then what is still apart.
-    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
-    links = stored(_links(best, sets, percent), "links")
-    labels = stored(connected_components(links), "labels")
-    apart = _apart(pairs.select("a", "b").join(best, ["a", "b"], "left_anti"), labels)
-    links = links.union(stored(_links(apart, sets, percent), "links"))
-    labels = stored(connected_components(links), "labels")
+    links, labels = _decide(pairs, None, sets, percent)
 
     # Shingles of many sets: every set outside the column's largest group against all sets of other groups.
     column = stored(opened.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "columns")
-    largest = column.groupBy("token", "component").count().groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    column = column.join(largest.select("token", "largest"), "token")
+    largest = column.groupBy("token", "component").count().groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1").select("token", "largest")
+    column = column.join(largest, "token")
     x, y = column.where("component != largest").alias("x"), column.alias("y")
-    need = F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent))
-    meets = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & (need <= F.least("x.n", "y.n")) & (F.col("x.place") + need <= F.col("x.n")) & (F.col("y.place") + need <= F.col("y.n"))
-    late = x.join(y, meets).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    links = links.union(stored(_links(late.join(pairs, ["a", "b"], "left_anti"), sets, percent), "links"))
-    labels = stored(connected_components(links), "labels")
+    portion = lambda n, of: -F.floor(-n * percent / of)
+    need = portion(F.col("x.n") + F.col("y.n"), 100 + percent)
+    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
+    meets = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & once & (need <= F.least("x.n", "y.n"))
+    late = x.join(y, meets).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), (need + 1 - portion(F.greatest("x.n", "y.n"), 100)).alias("least"))
+    late = late.groupBy("a", "b").agg(F.count("*").alias("wide"), F.first("least").alias("least"))
+    late = late.join(met.select("a", "b", "shared"), ["a", "b"], "left").where(F.col("wide") + F.coalesce("shared", F.lit(0)) >= F.col("least"))
+    late = stored(late.join(pairs, ["a", "b"], "left_anti").select("a", "b", (F.col("wide") + F.coalesce("shared", F.lit(0))).alias("shared")), "late-pairs")
+    if not late.isEmpty():
+        links, labels = _decide(late, links, _whole_sets(texts, late, size), percent)
 
     known = named.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = known.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return known.join(smallest, "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs whose sets are not yet in one component."""
-    of = lambda name: labels.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
-    joined = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-    return joined.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-
-
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups over the whole ``documents`` table."""
     return similar_documents(table(spark, data_dir, "documents"))
