@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplekit.llm.shared import MembershipFilter, stored
+from ripplekit.llm.shared import MembershipFilter, plain_text, stored
 from ripplekit.llm.wordhash import shingles, slices, words
 from ripplekit.session import table
 
@@ -83,9 +83,7 @@ def tiles(item: np.ndarray, text: np.ndarray, min_match: int = MIN_MATCH) -> lis
 
 
 def _text(rows: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
-    """Ids and lower-cased texts in which everything but letters, digits and marks is a space."""
-    plain = F.regexp_replace(F.lower(F.coalesce(F.col(text_col).cast("string"), F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\xA0\u2000-\u206F]+", " ")
-    return rows.select(F.col(id_col).cast("long").alias(name), plain.alias("text"))
+    return rows.select(F.col(id_col).cast("long").alias(name), plain_text(F.col(text_col)).alias("text"))
 
 
 def contaminated(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.llm.components import connected_components
-from ripplekit.llm.shared import MembershipFilter, stored
+from ripplekit.llm.shared import MembershipFilter, stored, total_counts
 from ripplekit.llm.wordhash import mix, shingles, slices, words
 from ripplekit.session import table
 
@@ -59,15 +59,7 @@ def _least_shared(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 
 def _rank_classes(summary: DataFrame) -> np.ndarray:
     """How common the shingles of each hash cell are: 0 for ordinary, else the logarithm of the excess."""
-
-    def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(b.as_py(), np.uint32).astype(np.int64) for b in parts.column("counts"))
-        return pa.table({"part": parts.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    rows = summary.groupBy("part").applyInArrow(add, "part int, counts binary").collect()
-    counts = np.zeros(_CELLS, np.int64)
-    for row in rows:
-        counts[row.part * (_CELLS // _PARTS) :][: _CELLS // _PARTS] = np.frombuffer(row.counts, np.int64)
+    counts = total_counts(summary, _PARTS, _CELLS // _PARTS).ravel()
     usual = np.median(counts)
     excess = counts - usual - 6 * np.sqrt(usual) - 16
     return np.where(excess > 0, np.log2(np.maximum(excess, 1)) + 1, 0).astype(np.uint8)
@@ -277,7 +269,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5, id_col:
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     summary = stored(rows.mapInArrow(_summarise(size), "doc_id long, node long, n long, part int, counts binary"), "shingle-sets")
     named = summary.where("n IS NOT NULL").select("doc_id", "node", "n")
-    classes = _rank_classes(summary.where("part IS NOT NULL").select("part", "counts"))
+    classes = _rank_classes(summary.where("part IS NOT NULL").select(F.col("part").alias("slice"), "counts"))
     total = named.agg(F.sum("n")).first()[0] or 0
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total * (100 - percent) // 100 // BLOCK_ENTRIES + 1)
     texts = rows.select("text")

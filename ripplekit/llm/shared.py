@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def plain_text(text: Column) -> Column:
+    """Lower-cased text with spaces in place of punctuation and symbols; null becomes empty."""
+    return F.regexp_replace(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\xA0\u2000-\u206F]+", " ")
+
+
 def bit(bits: Column, position: Column, lowest_first: bool = True) -> Column:
     """Whether the bit at ``position`` of a binary column is set."""
     byte = F.conv(F.hex(F.substring(bits, (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
@@ -76,3 +84,34 @@ class MembershipFilter:
             spot = (spot % np.uint64(self.bits)).astype(np.int64)
             found &= (self.table[spot >> 3] >> (spot & 7).astype(np.uint8) & 1).astype(bool)
         return found
+
+
+def _add_up(kind: type):
+    """Add the counts of each slice in a partition, holding one sum per slice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, counts in zip(batch.column("slice").to_pylist(), batch.column("counts"), strict=True):
+                counts = np.frombuffer(counts.as_buffer(), kind)
+                sums[number] = sums[number] + counts if number in sums else counts.astype(np.int64)
+        for number, counts in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([counts.tobytes()], pa.binary())], names=["slice", "counts"])
+
+    return run
+
+
+def total_counts(parts: DataFrame, slices: int, width: int) -> np.ndarray:
+    """Sum count tables of fixed size that many tasks have made.
+
+    ``parts`` has ``slice`` and ``counts`` (32-bit), each task's table being cut
+    into ``slices``. They are added up in two steps, so no task reads them all;
+    the driver receives one table. Returns one row of ``width`` per slice.
+    """
+    schema = "slice int, counts binary"
+    salted = parts.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(64)))
+    some = salted.repartition("slice", "salt").select("slice", "counts").mapInArrow(_add_up(np.uint32), schema)
+    total = np.zeros((slices, width), np.int64)
+    for row in some.repartition("slice").mapInArrow(_add_up(np.int64), schema).collect():
+        total[row.slice] = np.frombuffer(row.counts, np.int64)
+    return total
