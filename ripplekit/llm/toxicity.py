@@ -22,9 +22,9 @@ TELLING_WORDS = 3
 #: Parts of the labelled documents, each scored without itself to fit the curve from evidence to probability.
 FOLDS = 4
 
-_CELLS = 1 << 20
+_CELLS = 1 << 19
 _SLICES = 16
-_BLOCK_PAIRS = 4_000_000
+_BLOCK_PAIRS = 2_000_000
 
 
 def _word_pairs(blocks: int):
@@ -49,10 +49,10 @@ def _word_pairs(blocks: int):
                 starts = bounds[:-1][bounds[:-1] < bounds[1:]]
                 before[starts] = 0
                 group = np.repeat(part.column("fold").to_numpy() * 2 + part.column("toxic").to_numpy(), np.diff(bounds)).astype(np.uint64)
-                # 20 bits name the word, 41 bits its neighbour, 3 bits class and fold.
-                waiting.append((hashes >> np.uint64(44) << np.uint64(44)) | (mix(before ^ hashes) >> np.uint64(23) << np.uint64(3)) | group)
+                # 19 bits name the word, 42 bits its neighbour, 3 bits class and fold.
+                waiting.append((hashes >> np.uint64(45) << np.uint64(45)) | (mix(before ^ hashes) >> np.uint64(22) << np.uint64(3)) | group)
                 count += len(hashes)
-                if count >= _BLOCK_PAIRS // 4:
+                if count >= _BLOCK_PAIRS // 2:
                     yield pack(waiting)
                     waiting, count = [], 0
         if waiting:
@@ -64,7 +64,7 @@ def _word_pairs(blocks: int):
 def _neighbours(parts: pa.Table) -> pa.Table:
     """How many distinct words stand before each word, in ordinary and toxic text of each fold."""
     pairs = np.unique(np.frombuffer(b"".join(parts.column("pairs").to_pylist()), np.uint64))
-    rows = [np.bincount((pairs[(pairs & np.uint64(7)) == k] >> np.uint64(44)).astype(np.int64), minlength=_CELLS).astype(np.uint32) for k in range(2 * FOLDS)]
+    rows = [np.bincount((pairs[(pairs & np.uint64(7)) == k] >> np.uint64(45)).astype(np.int64), minlength=_CELLS).astype(np.uint32) for k in range(2 * FOLDS)]
     parts = np.split(np.stack(rows), _SLICES, axis=1)
     return pa.table({"slice": pa.array(range(_SLICES), pa.int32()), "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
 
@@ -93,7 +93,7 @@ def _evidence(ratios: list[np.ndarray], keep: str, scores: Callable[[np.ndarray]
             fold = batch.column("fold").to_numpy()
             for first, end in slices(batch.column("text")):
                 hashes, bounds = words(batch.column("text").slice(first, end - first))
-                cells = (hashes >> np.uint64(44)).astype(np.int64)
+                cells = (hashes >> np.uint64(45)).astype(np.int64)
                 for k in range(end - first):
                     own = np.unique(cells[bounds[k] : bounds[k + 1]])
                     told = np.sort(ratios[fold[first + k]][own])[-TELLING_WORDS:]
@@ -152,7 +152,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     pairs = training.mapInArrow(_word_pairs(blocks), "block long, pairs binary")
     counts = pairs.groupBy("block").applyInArrow(_neighbours, "slice int, counts binary")
     counts = total_counts(counts, _SLICES, 2 * FOLDS * _CELLS // _SLICES).reshape(_SLICES, FOLDS, 2, -1).transpose(1, 2, 0, 3).reshape(FOLDS, 2, _CELLS)
-    crossed = [log_ratio(*(counts.sum(axis=0) - own)) for own in counts]
+    every = counts.sum(axis=0)
+    crossed = [log_ratio(*(every - own)) for own in counts]
+    del counts, every
 
     seen = training.mapInArrow(_evidence(crossed, "toxic"), "toxic int, evidence double")
     bins = seen.groupBy(F.round(F.greatest(F.least("evidence", F.lit(20.0)), F.lit(-20.0)), 2).alias("x"), "toxic").count().collect()
