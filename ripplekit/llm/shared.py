@@ -86,7 +86,7 @@ class MembershipFilter:
         return found
 
 
-def _add_up(kind: type):
+def _add_up(kind: type, result: type):
     """Add the counts of each slice in a partition, holding one sum per slice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,6 +96,7 @@ def _add_up(kind: type):
                 counts = np.frombuffer(counts.as_buffer(), kind)
                 sums[number] = sums[number] + counts if number in sums else counts.astype(np.int64)
         for number, counts in sums.items():
+            counts = counts.astype(result)
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([counts.tobytes()], pa.binary())], names=["slice", "counts"])
 
     return run
@@ -106,12 +107,12 @@ def total_counts(parts: DataFrame, slices: int, width: int) -> np.ndarray:
 
     ``parts`` has ``slice`` and ``counts`` (32-bit), each task's table being cut
     into ``slices``. They are added up in two steps, so no task reads them all;
-    the driver receives one table. Returns one row of ``width`` per slice.
+    the driver receives one table, in single precision. Returns one row of ``width`` per slice.
     """
     schema = "slice int, counts binary"
     salted = parts.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(64)))
-    some = salted.repartition("slice", "salt").select("slice", "counts").mapInArrow(_add_up(np.uint32), schema)
-    total = np.zeros((slices, width), np.int64)
-    for row in some.repartition("slice").mapInArrow(_add_up(np.int64), schema).collect():
-        total[row.slice] = np.frombuffer(row.counts, np.int64)
+    some = salted.repartition("slice", "salt").select("slice", "counts").mapInArrow(_add_up(np.uint32, np.int64), schema)
+    total = np.zeros((slices, width), np.float32)
+    for row in some.repartition("slice").mapInArrow(_add_up(np.int64, np.float32), schema).collect():
+        total[row.slice] = np.frombuffer(row.counts, np.float32)
     return total
