@@ -109,16 +109,16 @@ def _calibrate(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Neighbouring stretches are pooled until their shares rise (isotonic
     regression); each counts one document in ten toxic beforehand.
     """
-    pools: list[list[float]] = []
-    for x in np.unique(bins[:, 0]) if len(bins) else []:
+    pools: list[tuple[float, float, float, float]] = []  # from, to, toxic, all
+    for x in np.unique(bins[:, 0]):
         at = bins[bins[:, 0] == x]
-        n = at[:, 2].sum()
-        pools.append([x * n, (at[:, 1] * at[:, 2]).sum(), n])
-        while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
+        pools.append((x, x, (at[:, 1] * at[:, 2]).sum(), at[:, 2].sum()))
+        while len(pools) > 1 and pools[-2][2] * pools[-1][3] >= pools[-1][2] * pools[-2][3]:
             last = pools.pop()
-            pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
-    knots = np.array([[total / n, (toxic + 0.1) / (n + 1)] for total, toxic, n in pools] or [[0.0, 0.1]])
-    return knots[:, 0], np.maximum.accumulate(knots[:, 1])
+            pools[-1] = (pools[-1][0], last[1], pools[-1][2] + last[2], pools[-1][3] + last[3])
+    pools = pools or [(0.0, 0.0, 0.0, 0.0)]
+    shares = np.repeat([(toxic + 0.1) / (n + 1) for _, _, toxic, n in pools], 2)
+    return np.array([x for pool in pools for x in pool[:2]]), np.maximum.accumulate(shares)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
