@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,7 +44,16 @@ class Running:
     column: str
 
 
-_IDENTITY = {"sum": 0, "count": 0, "max": None, "min": None}
+_ARROW = {"bigint": pa.int64(), "int": pa.int32(), "smallint": pa.int16(), "tinyint": pa.int8(), "double": pa.float64(), "float": pa.float32()}
+
+
+def _nothing(func: str, isfloat: bool):
+    """What an aggregate holds before it has seen a value."""
+    if func in ("sum", "count"):
+        return 0
+    if isfloat:
+        return -np.inf if func == "max" else np.inf
+    return np.iinfo(np.int64).min if func == "max" else np.iinfo(np.int64).max
 
 
 def _out_type(func: str, src: T.DataType) -> T.DataType:
@@ -88,13 +98,12 @@ def _local_scan(aggs: Sequence[Running], before: bool, float_cols: set[str]):
                     if cont.any():
                         res = res + np.where(cont, carry[a.name], 0)
                 else:
-                    fill = -np.inf if a.func == "max" else np.inf
-                    vv = v.astype("float64").fillna(fill)
+                    fill = _nothing(a.func, isfloat)
+                    vv = v.fillna(fill).astype("float64" if isfloat else "int64")
                     grouped = vv.groupby(grp)
                     res = (grouped.cummax() if a.func == "max" else grouped.cummin()).to_numpy()
                     if cont.any():
                         c = carry[a.name]
-                        c = fill if c is None or (isinstance(c, float) and np.isnan(c)) else c
                         res = np.where(cont, np.maximum(res, c) if a.func == "max" else np.minimum(res, c), res)
                 out[a.name] = res
             if before:
@@ -102,16 +111,10 @@ def _local_scan(aggs: Sequence[Running], before: bool, float_cols: set[str]):
                     res = out[name]
                     prev = np.empty(n, dtype=object)
                     prev[1:] = res[:-1]
-                    func = "count" if name == "_pos" else next(a.func for a in aggs if a.name == name)
-                    ident = _IDENTITY[func] if func != "max" else -np.inf
-                    if func == "min":
-                        ident = np.inf
+                    ident = 0 if name == "_pos" else next(_nothing(a.func, a.column in float_cols) for a in aggs if a.name == name)
                     first_vals = np.full(n, ident, dtype=object)
                     if cont.any():
-                        cval = carry[name]
-                        if cval is None:
-                            cval = ident
-                        first_vals = np.where(cont, cval, first_vals)
+                        first_vals = np.where(cont, carry[name], first_vals)
                     out[name + "_before"] = np.where(starts, first_vals, prev)
             # remember the state of the last key for the next batch
             last = n - 1
@@ -126,8 +129,9 @@ def _local_scan(aggs: Sequence[Running], before: bool, float_cols: set[str]):
                 for name in [a.name] + ([a.name + "_before"] if before else []):
                     col = pd.Series(res_df[name], index=res_df.index)
                     if a.func in ("max", "min"):
-                        col = col.astype("float64").replace([np.inf, -np.inf], np.nan)
-                        res_df[name] = col if a.column in float_cols else col.astype("Int64")
+                        isfloat = a.column in float_cols
+                        col = col.astype("float64" if isfloat else "Int64")
+                        res_df[name] = col.mask(col == _nothing(a.func, isfloat))
                     elif a.func == "sum" and a.column in float_cols:
                         res_df[name] = col.astype("float64")
                     else:
@@ -140,6 +144,27 @@ def _local_scan(aggs: Sequence[Running], before: bool, float_cols: set[str]):
     return run
 
 
+def _beside(scan, inputs: list[str], outputs: dict[str, pa.DataType]):
+    """Run ``scan`` on the columns it needs and add its results to the untouched rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[pa.RecordBatch] = []
+
+        def frames() -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                if batch.num_rows:
+                    rows.append(batch)
+                    # Nullable integers: a null must not turn its column into floating point.
+                    yield batch.select(inputs).to_pandas(types_mapper={pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int32Dtype()}.get)
+
+        for found in scan(frames()):
+            batch = rows.pop()
+            added = [pa.Array.from_pandas(found[name], type=kind) for name, kind in outputs.items()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, *outputs])
+
+    return run
+
+
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
@@ -184,7 +209,9 @@ def ordered_scan(
         fields.append(T.StructField("_pos_before", T.LongType()))
         for a in aggs:
             fields.append(T.StructField(a.name + "_before", _out_type(a.func, src_types[a.column])))
-    local = ranged.mapInPandas(_local_scan(aggs, before, float_cols), T.StructType(fields))
+    outputs = {f.name: _ARROW[f.dataType.simpleString()] for f in fields[len(ranged.schema.fields):]}
+    inputs = list(dict.fromkeys(["_k", *(a.column for a in aggs)]))
+    local = ranged.mapInArrow(_beside(_local_scan(aggs, before, float_cols), inputs, outputs), T.StructType(fields))
     local = reliable_checkpoint(local)
 
     # One row per partition: first key, and the local totals of its last key.
@@ -235,9 +262,8 @@ def ordered_scan(
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = (), name: str = "rank") -> DataFrame:
-    """Dense 1-based row numbers in ``order`` (within ``keys``), as ``int``.
+    """Dense 1-based row numbers in ``order`` (within ``keys``), as ``bigint``.
 
     Distributed: a range-partitioned scan, never a single-task window.
     """
-    ranked = ordered_scan(df, keys, order, position=name)
-    return ranked.withColumn(name, F.col(name).cast("int"))
+    return ordered_scan(df, keys, order, position=name)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.functions.records import decode_click_value
-from ripplekit.operators.joins import broadcast_if_small
 from ripplekit.operators.scan import Running, ordered_scan
 from ripplekit.session import table, work_path
 
@@ -81,7 +80,7 @@ def _users_side(spark: SparkSession, data_dir: str) -> DataFrame:
     users = latest_users(table(spark, data_dir, "user_snapshots")).select(
         F.col("user_id").alias("u_id"), "user_name", "user_age"
     )
-    side, _ = broadcast_if_small(users)
+    side = users
     return side
 
 

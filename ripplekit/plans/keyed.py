@@ -28,8 +28,8 @@ def parse_keyed_lines(lines: DataFrame) -> DataFrame:
     valid = (
         (F.size(f) == 3)
         & (key != "")
-        & ms.rlike("^[0-9]+$")
-        & val.rlike("^-?[0-9]+$")
+        & ms.rlike(r"^[0-9]+\z")
+        & val.rlike(r"^-?[0-9]+\z")
         & ms.try_cast("bigint").isNotNull()
         & val.try_cast("bigint").isNotNull()
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripplekit.functions.text import url_subject, url_teacher
+from ripplekit.operators.scan import global_rank
 from ripplekit.session import table, work_path
 
 
@@ -35,13 +36,12 @@ def _by_visits(keys: list[str]) -> Window:
 def teacher_rank_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (subject, teacher) with its visits and its rank in the subject.
 
-    The ranking window runs over aggregated rows: one per distinct teacher of
-    a subject, never over raw visits.
+    Ranks come from a range-partitioned scan, so a subject with very many
+    teachers is spread over many tasks.
     """
     counts = teacher_visits(table(spark, data_dir, "visit_urls"))
-    return counts.select(
-        "subject", "teacher", "visits", F.row_number().over(_by_visits(["subject"])).alias("rank")
-    )
+    ranked = global_rank(counts, [F.col("visits").desc(), F.col("teacher").asc()], keys=["subject"])
+    return ranked.select("subject", "teacher", "visits", F.col("rank").cast("int"))
 
 
 def teacher_ranked_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def popular_url_tails(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("visits"))
     )
     ranked = global_rank(counts, [F.col("visits").desc(), F.col("tail").asc()])
-    return ranked.select("rank", "tail", "visits")
+    return ranked.select(F.col("rank").cast("int"), "tail", "visits")
 
 
 # Expected-result SQL (DuckDB dialect) for the web-log jobs, used by the tests.

@@ -134,11 +134,25 @@ def query_scalar(connect: ConnectionFactory, sql: str):
         conn.close()
 
 
+def quote(connect: ConnectionFactory) -> str:
+    """The character that encloses names in this database."""
+    conn = connect()
+    try:
+        return conn.getMetaData().getIdentifierQuoteString().strip()
+    finally:
+        conn.close()
+
+
 def table_exists(connect: ConnectionFactory, table: str) -> bool:
+    """Whether the database has ``table``, written as it stores plain names."""
     conn = connect()
     try:
         meta = conn.getMetaData()
-        rs = meta.getTables(None, None, table.upper(), None)
+        if meta.storesUpperCaseIdentifiers():
+            table = table.upper()
+        elif meta.storesLowerCaseIdentifiers():
+            table = table.lower()
+        rs = meta.getTables(None, None, table, None)
         found = rs.next()
         rs.close()
         return bool(found)

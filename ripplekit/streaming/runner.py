@@ -39,9 +39,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> None:
     """Start ``writer`` with ``checkpoint``, process all available input and
-    wait for the query to stop; failures are raised."""
+    wait for the query to stop. Failures are raised, and so is running out of ``timeout_s``."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
+    if timeout_s is None:
+        q.awaitTermination()
+    elif not q.awaitTermination(timeout_s):
+        q.stop()
+        raise TimeoutError(f"the stream had input left after {timeout_s} s")
     if q.exception() is not None:
         raise q.exception()
 

@@ -117,3 +117,17 @@ def test_decode_click_value(spark):
     assert [r.valid for r in got] == [True, True, True, True, False, False, False, False, False]
     assert [r.product_id for r in got[:4]] == [5, 17, 0, 0]
     assert got[2].event_time is None and got[2].event_type == "browse"
+
+
+def test_ordered_scan_keeps_large_integers_exact(spark):
+    big = 2**53 + 1
+    df = spark.createDataFrame([(1, big, None), (2, None, 1), (3, big, big)], "t bigint, user bigint, v bigint")
+    got = ordered_scan(df, [], [F.col("t").asc()], [Running("s", "sum", "v"), Running("m", "max", "v")], partitions=1).orderBy("t").collect()
+    assert [(r.user, r.s, r.m) for r in got] == [(big, 0, None), (None, 1, 1), (big, big + 1, big)]
+
+
+def test_range_join_takes_ranges_beyond_the_domain(spark):
+    points = spark.createDataFrame([(5,), (2**32 - 1,)], "v bigint")
+    ranges = spark.createDataFrame([("all", 0, 2**32 - 1), ("beyond", 2**32 - 2, 10**18), ("outside", 2**40, 10**18)], "r string, lo bigint, hi bigint")
+    got = sorted((r.v, r.r) for r in range_join(points, "v", ranges, "lo", "hi").collect())
+    assert got == [(5, "all"), (2**32 - 1, "all"), (2**32 - 1, "beyond")]
