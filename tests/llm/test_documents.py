@@ -100,3 +100,24 @@ def test_empty_tables(spark, rows):
     assert ngram_join.similar_documents(none).count() == 0
     assert passages.shared_passages(none).count() == 0
     assert mixing.mix_sources(none).count() == 0
+
+
+def test_passages_of_repeated_words_and_with_gaps(spark):
+    rng = random.Random(9)
+    first, second = _words(rng, 60), _words(rng, 60)
+    texts = {
+        1: " ".join(["ho"] * 9 + _words(rng, 30)),  # few repeats must not hide the long run of the next text
+        2: " ".join(["ho"] * 70),
+        3: " ".join(["ho"] * 60 + _words(rng, 5)),
+        4: " ".join(first + second),
+        5: " ".join(first + _words(rng, 29) + second),
+        6: " ".join(_words(rng, 10) + [w if k % 12 else "changed" for k, w in enumerate(first)]),
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {}
+    for r in passages.shared_passages(docs).collect():
+        assert r.identity >= 0.8 and r.end - r.start >= 40
+        found.setdefault((r.doc_id, r.source_id), []).append((r.start, r.end))
+    assert {(3, 2), (5, 4), (6, 4)} == set(found)
+    covered = {k for a, b in found[5, 4] for k in range(a, b)}
+    assert set(range(60)) | set(range(89, 149)) <= covered
