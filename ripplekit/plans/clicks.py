@@ -145,9 +145,9 @@ def click_user_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def clicks_between_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each purchase, the products the user touched since the previous one.
 
-    An ordered scan numbers each user's purchases; events are grouped by the
-    number of purchases before them and joined to the purchase that closes
-    their run. A user's events are spread over many tasks by the scan.
+    An ordered scan numbers each user's purchases; events are joined to the
+    purchase that closes their run, by the number of purchases before them, and
+    grouped by it. Events after a user's last purchase are never gathered.
     """
     ev = events(spark, data_dir).where(F.col("user_id").isNotNull())
     marked = ev.select(
@@ -156,17 +156,16 @@ def clicks_between_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     order = [F.col("ts").asc(), F.col("partition").asc(), F.col("offset").asc()]
     s = ordered_scan(marked, ["user_id"], order, [Running("markers", "sum", "is_marker")], before=True)
-    runs = (
-        s.where(F.col("is_marker") == 0)
-        .groupBy("user_id", F.col("markers").alias("run"))
-        .agg(F.sort_array(F.collect_list(F.struct("seq", "product_id"))).alias("l"))
-    )
+    touched = s.where(F.col("is_marker") == 0).select("user_id", F.col("markers").alias("run"), "seq", "product_id")
     markers = s.where(F.col("is_marker") == 1).select(
         "user_id", F.col("markers_before").alias("run"),
         F.col("partition").alias("marker_partition"), F.col("offset").alias("marker_offset"),
     )
-    joined = markers.join(runs, ["user_id", "run"], "inner")
-    return joined.select(
+    closed = touched.join(markers, ["user_id", "run"])
+    runs = closed.groupBy("user_id", "run", "marker_partition", "marker_offset").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "product_id"))).alias("l")
+    )
+    return runs.select(
         "user_id", "marker_partition", "marker_offset",
         F.size("l").cast("bigint").alias("events"),
         F.transform("l", lambda e: e["product_id"]).alias("product_ids"),

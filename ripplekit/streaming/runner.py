@@ -19,6 +19,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 
@@ -68,9 +69,17 @@ def batch_order(col: str = "batch_id"):
     return F.coalesce(F.col(col).try_cast("bigint"), F.lit(1 << 62))
 
 
-def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows that ``write_batch`` stored in ``path``, with their ``batch_id``.
+
+    ``schema`` is that of the batches, so a stream whose batches were all empty reads as no rows.
+    """
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.StringType())])).parquet(path)
+
+
+def latest_by_key(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The newest value of every key across the batches in ``path``."""
-    rows = spark.read.parquet(path)
+    rows = read_batches(spark, path, schema)
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), batch_order()).alias("v")
     )

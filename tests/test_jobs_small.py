@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import write_table
-from ripplekit.plans import clicks, keyed, orders, visits, weblog
+from ripplekit.plans import clicks, keyed, orders, students, visits, weblog
 from ripplekit.plans.keyed import firings_from_routes, with_watermark_routes
 
 KEYED = "seq bigint, line string"
@@ -100,3 +102,17 @@ def test_clicks_between_purchases(spark, tmp_path):
                 "topic string, partition int, offset bigint, ts timestamp, key string, value string")
     got = sorted((r.marker_offset, r.events, r.product_ids) for r in clicks.clicks_between_purchases(spark, folder).collect())
     assert got == [(2, 2, [1, 2]), (5, 1, [5])]
+
+
+def test_person_table_keeps_empty_names_and_existing_tables(spark, tmp_path):
+    path = str(tmp_path / "people.txt")
+    (tmp_path / "people.txt").write_text("1 ann 30\n2  31\n3\n4 bo lee 5\nx y 99999999999\n")
+    got = [tuple(r) for r in students.load_person_table(spark, path).collect()]
+    assert got == [(1, "ann", 30), (2, "", 31), (3, None, None), (4, "bo", None), (None, "y", None)]
+    spark.sql("CREATE VIEW taken AS SELECT 1 AS one")
+    try:
+        with pytest.raises(AnalysisException):
+            students.load_person_table(spark, path, "taken")
+        assert spark.table("taken").columns == ["one"]
+    finally:
+        spark.sql("DROP VIEW taken")
