@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,8 @@ from ripplekit.session import table
 #: Taken off every count and given to the words that both classes share.
 DISCOUNT = 0.75
 
-#: Distinct words of a document, those that tell most for toxicity, over which the likelihoods are normalised.
-TELLING_WORDS = 3
+#: Power to which a word's likelihood ratio counts, so that well-attested words outweigh those seen once.
+EMPHASIS = 1.5
 
 #: Parts of the labelled documents, each scored without itself to fit the curve from evidence to probability.
 FOLDS = 4
@@ -69,8 +69,8 @@ def _neighbours(parts: pa.Table) -> pa.Table:
     return pa.table({"slice": pa.array(range(_SLICES), pa.int32()), "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
 
 
-def log_ratio(ordinary: np.ndarray, toxic: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
-    """Logarithm of how much likelier each word is in toxic text, from its neighbour counts per class.
+def likelihood_ratio(ordinary: np.ndarray, toxic: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
+    """How much likelier each word is in toxic text, from its neighbour counts per class.
 
     Kneser-Ney: what discounting frees in a class goes to the words in
     proportion to their counts in both classes together, so that rare words
@@ -81,28 +81,37 @@ def log_ratio(ordinary: np.ndarray, toxic: np.ndarray, discount: float = DISCOUN
     for counts in (ordinary, toxic):
         kept = np.maximum(counts - discount, 0) / max(counts.sum(), 1)
         chances.append(kept + (1 - kept.sum()) * shared)
-    return np.log(chances[1] / chances[0]).astype(np.float32)
+    return (chances[1] / chances[0]).astype(np.float32)
 
 
-def _evidence(ratios: list[np.ndarray], keep: str, scores: Callable[[np.ndarray], np.ndarray] | None = None):
-    """Mean log ratio of each text's most telling words, or the score for it; column ``fold`` picks the model."""
+def _told(ratios: list[np.ndarray], keep: str):
+    """Sum of what the words of each text tell, and their number; column ``fold`` picks the model."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.zeros(batch.num_rows)
+            told, n = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
             fold = batch.column("fold").to_numpy()
             for first, end in slices(batch.column("text")):
                 hashes, bounds = words(batch.column("text").slice(first, end - first))
                 cells = (hashes >> np.uint64(45)).astype(np.int64)
                 for k in range(end - first):
-                    own = np.unique(cells[bounds[k] : bounds[k + 1]])
-                    told = np.sort(ratios[fold[first + k]][own])[-TELLING_WORDS:]
-                    found[first + k] = told.sum() / TELLING_WORDS
-            yield pa.RecordBatch.from_arrays([batch.column(keep), pa.array(scores(found) if scores else found)], names=[keep, "score" if scores else "evidence"])
+                    own = cells[bounds[k] : bounds[k + 1]]
+                    told[first + k], n[first + k] = ratios[fold[first + k]][own].sum(dtype=float), len(own)
+            yield pa.RecordBatch.from_arrays([batch.column(keep), pa.array(told), pa.array(n)], names=[keep, "told", "n"])
 
     return run
 
 
+def _evidence(graded: DataFrame) -> Column:
+    """How far the words of a text tell more than those of ordinary texts do, in standard deviations for its length."""
+    ordinary = graded.where("toxic = 0 AND n > 0")
+    usual = ordinary.agg((F.sum("told") / F.sum("n")).alias("mean"), F.avg(F.col("told") * F.col("told") / F.col("n")).alias("square"), F.avg("told").alias("told"), F.avg("n").alias("n")).first()
+    mean = 1.0 if usual.mean is None else usual.mean
+    variance = 0.0 if usual.mean is None else usual.square - 2 * mean * usual.told + mean**2 * usual.n
+    scale = max(variance, 1e-6) ** 0.5
+    return F.when(F.col("n") > 0, (F.col("told") - mean * F.col("n")) / F.sqrt("n") / scale).otherwise(0.0)
+
+
 def _calibrate(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A rising curve from evidence to the share of toxic documents, as knots, from (evidence, toxic, count).
 
@@ -121,6 +130,19 @@ def _calibrate(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array([x for pool in pools for x in pool[:2]]), np.maximum.accumulate(shares)
 
 
+def _scores(knots: np.ndarray, shares: np.ndarray):
+    """Read the score for each document's evidence off the curve."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            evidence = batch.column("evidence").to_numpy()
+            # A slight general rise keeps the order of documents within a level stretch.
+            score = 0.98 * np.interp(evidence, knots, shares) + 0.02 / (1 + np.exp(-evidence))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], names=["doc_id", "score"])
+
+    return run
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Probability that each document is toxic, learnt from the labelled ones.
 
@@ -128,9 +150,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     labels without a document, are ignored. Two
     word models, of toxic and of ordinary text, rest on how many different
     words a word follows (Kneser-Ney continuation counts) and share their
-    back-off. A document's evidence is the mean log-likelihood ratio of its
-    most telling words, so neither length nor repetition changes it, and a
-    rising curve turns it into a probability. The labelled documents are dealt
+    back-off. All words of a document count: the sum of their likelihood
+    ratios is compared with what ordinary text of as many words has, in
+    standard deviations, so that length does not make a text look toxic. A few
+    toxic words in a long text still show, which a mean of logarithms would
+    level out. A rising curve turns this evidence into a probability. The labelled documents are dealt
     into folds: the curve is fitted to each one's evidence by the model that
     did not see its fold, and all models together judge the documents. Words are counted in 2^20
     cells, which bounds what is broadcast.
@@ -153,19 +177,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     counts = pairs.groupBy("block").applyInArrow(_neighbours, "slice int, counts binary")
     counts = total_counts(counts, _SLICES, 2 * FOLDS * _CELLS // _SLICES).reshape(_SLICES, FOLDS, 2, -1).transpose(1, 2, 0, 3).reshape(FOLDS, 2, _CELLS)
     every = counts.sum(axis=0)
-    crossed = [log_ratio(*(every - own)) for own in counts]
+    crossed = [likelihood_ratio(*(every - own)) ** EMPHASIS for own in counts]
     del counts, every
 
-    seen = training.mapInArrow(_evidence(crossed, "toxic"), "toxic int, evidence double")
-    bins = seen.groupBy(F.round(F.greatest(F.least("evidence", F.lit(20.0)), F.lit(-20.0)), 2).alias("x"), "toxic").count().collect()
-    knots, shares = _calibrate(np.array([[r.x, r.toxic, r["count"]] for r in bins], float).reshape(-1, 3))
-
-    def scores(evidence: np.ndarray) -> np.ndarray:
-        # A slight general rise keeps the order of documents within a level stretch.
-        return 0.98 * np.interp(evidence, knots, shares) + 0.02 / (1 + np.exp(-evidence))
+    seen = stored(training.mapInArrow(_told(crossed, "toxic"), "toxic int, told double, n long"), "told")
+    evidence = _evidence(seen)
+    bins = seen.groupBy(F.round(F.greatest(F.least(evidence, F.lit(20.0)), F.lit(-20.0)), 2).alias("x"), "toxic").count().collect()
+    curve = _calibrate(np.array([[r.x, r.toxic, r["count"]] for r in bins], float).reshape(-1, 3))
 
-    told = rows.select("doc_id", plain_text(F.col("text")).alias("text"), F.lit(0).alias("fold"))
-    return told.mapInArrow(_evidence([np.mean(crossed, axis=0)], "doc_id", scores), "doc_id long, score double")
+    texts = rows.select("doc_id", plain_text(F.col("text")).alias("text"), F.lit(0).alias("fold"))
+    told = texts.mapInArrow(_told([np.mean(crossed, axis=0)], "doc_id"), "doc_id long, told double, n long")
+    return told.select("doc_id", evidence.alias("evidence")).mapInArrow(_scores(*curve), "doc_id long, score double")
 
 
 def held_out(doc_id: Column) -> Column:

@@ -94,6 +94,22 @@ def test_toxic_words_raise_the_score(spark):
     assert all((scores[k] >= 0.3) == (k % 5 == 0) for k in range(300, 400)) and scores[400] < 0.3
 
 
+def test_long_ordinary_texts_are_not_toxic(spark):
+    rng = random.Random(4)  # invented words stand in for insults
+
+    def text(toxic, size=40):
+        found = [f"w{int(rng.paretovariate(0.8))}" for _ in range(size)] + (rng.sample([f"zorgle{k}" for k in range(200)], 3) if toxic else [])
+        rng.shuffle(found)
+        return " ".join(found)
+
+    rows = [(k, text(k % 5 == 0)) for k in range(600)] + [(k, text(False, 1600)) for k in range(600, 620)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(500)], "doc_id bigint, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert sum((scores[k] >= 0.3) == (k % 5 == 0) for k in range(500, 600)) >= 85
+    assert sum(scores[k] >= 0.3 for k in range(600, 620)) <= 3
+
+
 def test_empty_tables(spark, rows):
     none = _frame(spark, rows).limit(0)
     assert exact_dedup.exact_duplicates(none).count() == 0
