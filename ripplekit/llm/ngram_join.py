@@ -70,15 +70,18 @@ def _summarise(size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "node", "n", "part", "counts"]
-        cells = np.zeros(_CELLS, np.uint32)
+        cells, seen = np.zeros(_CELLS, np.uint32), set()
         for batch in batches:
             node, n = np.zeros(batch.num_rows, np.uint64), np.zeros(batch.num_rows, np.int64)
             waiting: list[np.ndarray] = []
             for row, own in _sets(batch.column("text"), size):
                 n[row] = len(own)
                 if len(own):
-                    node[row] = _name(own)
-                    waiting.append(own)
+                    node[row] = name = _name(own)
+                    # The matrix holds each set once, so copies add nothing to its columns.
+                    if name not in seen:
+                        seen.add(name)
+                        waiting.append(own)
                 if len(waiting) == 1000 or row == batch.num_rows - 1 and waiting:
                     cells += np.bincount((np.concatenate(waiting) >> np.uint64(45)).astype(np.int64), minlength=_CELLS).astype(np.uint32)
                     waiting = []
@@ -90,6 +93,11 @@ def _summarise(size: int):
     return run
 
 
+def _shares(token: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Over how many blocks the sets of each shingle are dealt."""
+    return np.maximum(1, 2.0 ** classes[(token >> np.uint64(45)).astype(np.int64)] / BLOCK_ENTRIES).astype(np.uint64)
+
+
 def _incidence(size: int, percent: int, classes: np.ndarray, blocks: int):
     """Cut the matrix into blocks of shingles.
 
@@ -105,8 +113,7 @@ def _incidence(size: int, percent: int, classes: np.ndarray, blocks: int):
             count = [len(w[0]) for w in waiting.values()]
             node, n = np.repeat(np.fromiter(waiting, np.uint64, len(waiting)), count), np.repeat([w[1] for w in waiting.values()], count).astype(np.int32)
             # Very common shingles are dealt over several blocks, by set.
-            shares = np.maximum(1, 2.0 ** classes[(token >> np.uint64(45)).astype(np.int64)] / BLOCK_ENTRIES).astype(np.uint64)
-            block = (((token >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)) + mix(node) % shares).astype(np.int64) % blocks
+            block = (((token >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)) + mix(node) % _shares(token, classes)).astype(np.int64) % blocks
             order = np.argsort(block, kind="stable")
             ends = np.flatnonzero(np.diff(block[order], append=-1)) + 1
             cut = lambda values: pa.array([p.tobytes() for p in np.split(values[order], ends[:-1])], pa.binary())
@@ -136,11 +143,13 @@ def _incidence(size: int, percent: int, classes: np.ndarray, blocks: int):
 _PRODUCT = "a long, b long, shared long, centred long, least long, token long, node long, n int"
 
 
-def _product(percent: int):
+def _product(percent: int, classes: np.ndarray):
     """Multiply a block by its transpose: pairs of sets and how many shingles they share here.
 
     Pairs too unlike in size are discarded. A shingle of many sets pairs them
     with one of them only, counted as ``centred``, and its column is handed on.
+    So is every column that was dealt over several blocks, however few of its
+    sets are in this one, since they have yet to meet those in the others.
     """
 
     def run(parts: pa.Table) -> pa.Table:
@@ -153,14 +162,14 @@ def _product(percent: int):
         token, node, n = token[order], node[order], n[order]
         starts = np.flatnonzero(np.diff(token, prepend=~token[:1]) != 0)
         widths = np.diff(np.append(starts, len(token)))
+        wide = (widths > SMALL_COLUMN) | (_shares(token[starts], classes) > 1)
         lefts, rights = [], []
         for width in range(2, SMALL_COLUMN + 1):
-            of = starts[widths == width]
+            of = starts[(widths == width) & ~wide]
             i, j = np.triu_indices(width, 1)
             lefts.append((of[:, None] + i).ravel())
             rights.append((of[:, None] + j).ravel())
         small = sum(map(len, lefts))
-        wide = widths > SMALL_COLUMN
         spread = mix(node)
         opened = [np.arange(s, s + w) for s, w in zip(starts[wide], widths[wide], strict=True)]
         for rows in opened:
@@ -274,7 +283,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5, id_col:
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total * (100 - percent) // 100 // BLOCK_ENTRIES + 1)
     texts = rows.select("text")
     entries = texts.mapInArrow(_incidence(size, percent, classes, blocks), "block long, token binary, node binary, n binary")
-    product = stored(entries.groupBy("block").applyInArrow(_product(percent), _PRODUCT), "overlaps")
+    product = stored(entries.groupBy("block").applyInArrow(_product(percent, classes), _PRODUCT), "overlaps")
     met = product.where("a IS NOT NULL").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.sum("centred").alias("centred"), F.first("least").alias("least"))
     met = stored(met, "met")
     pairs = met.where("shared + centred >= least").select("a", "b", (F.col("shared") + F.col("centred")).alias("shared"))

@@ -62,6 +62,16 @@ def test_similar_documents_equal_brute_force(spark, rows):
     assert got == {k: (len(sets[k]), component[k]) for k in sets}
 
 
+def test_sets_of_very_common_shingles_meet_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_ENTRIES", 4)
+    rng = random.Random(6)
+    base = _words(rng, 60)
+    texts = [" ".join([*base[:k], "changed", *base[k + 1 :]]) for k in range(60)] + [" ".join(_words(rng, 20)) for _ in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs).collect()}
+    assert got == {k: 0 if k < 60 else k for k in range(65)}
+
+
 def test_passages_and_reordered_items(spark, rows):
     found = {r.doc_id for r in passages.shared_passages(_frame(spark, rows)).collect()}
     assert {22, 23} <= found and not found & set(range(24, 34))
