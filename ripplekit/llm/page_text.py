@@ -16,7 +16,18 @@ from pyspark.sql import functions as F
 from ripplekit.llm.wordhash import words
 from ripplekit.session import table
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|head)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^<>]*\Z", re.S | re.I)
+
+def _skipped(names: str) -> str:
+    return "|".join(rf"<{name}\b.*?(?:</{name}\s*>|\Z)" for name in names.split())
+
+
+#: A head ends at its end tag or before the first thing that cannot stand in it.
+_HEAD = rf"<head\b[^>]*+>(?:[\s\ufeff]|<!--.*?(?:-->|\Z)|{_skipped('script style template noscript title')}|</?(?:meta|link|base|html)\b[^>]*+>|<[!?][^>]*+>)*+(?:</head\s*>)?"
+
+#: An svg ends at its own tag if that closes itself, else at its end tag or before a tag that only stands in HTML.
+_SVG = rf"<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>(?:(?<=/>)|(?:{_skipped('foreignObject')}|{_skipped('svg')}|.)*?(?:</svg\s*>|(?=</?(?:body|div|p|h[1-6]|ul|ol|li|dl|table|blockquote|pre|article|section|main|nav|header|footer|aside)\b)|\Z))"
+
+_TAG = re.compile(_HEAD + "|" + _SVG + r"|<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|head)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^<>]*\Z", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NAME_WORD = re.compile(r"[a-z]+")
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
