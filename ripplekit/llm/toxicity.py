@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripplekit.llm.shared import keep_possible, plain_text, stored, total_counts
-from ripplekit.llm.wordhash import mix, slices, words
+from ripplekit.llm.shared import MembershipFilter, keep_possible, plain_text, stored
+from ripplekit.llm.wordhash import slices, words
 from ripplekit.session import table
 
 #: Taken off every count and given to the words that both classes share.
@@ -22,82 +22,73 @@ EMPHASIS = 1.5
 #: Parts of the labelled documents, each scored without itself to fit the curve from evidence to probability.
 FOLDS = 4
 
-_CELLS = 1 << 19
-_SLICES = 16
-_BLOCK_PAIRS = 2_000_000
-
-
-def _word_pairs(blocks: int):
-    """Distinct (word before, word) pairs of labelled texts, packed with class and fold into 64 bits."""
-
-    def pack(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = np.unique(np.concatenate(waiting))
-        block = ((mix(pairs) >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
-        order = np.argsort(block, kind="stable")
-        ends = np.flatnonzero(np.diff(block[order], append=-1)) + 1
-        return pa.RecordBatch.from_arrays([pa.array(block[order][ends - 1]), pa.array([p.tobytes() for p in np.split(pairs[order], ends[:-1])], pa.binary())], names=["block", "pairs"])
+#: The most frequent words, whose ratios every task holds; the others are joined, none of them being in a large share of the texts.
+_USUAL = 1 << 16
+
+
+def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of labelled texts, each with the word before it, whose last three bits are class and fold instead."""
+    for batch in batches:
+        for first, end in slices(batch.column("text")):
+            part = batch.slice(first, end - first)
+            word, bounds = words(part.column("text"))
+            if not len(word):
+                continue
+            before = np.concatenate([np.zeros(1, np.uint64), word[:-1]])
+            before[bounds[:-1][bounds[:-1] < bounds[1:]]] = 0
+            group = np.repeat(part.column("fold").to_numpy() * 2 + part.column("toxic").to_numpy(), np.diff(bounds)).astype(np.uint64)
+            before = (before >> np.uint64(3) << np.uint64(3)) | group
+            order = np.lexsort((before, word))
+            word, before = word[order], before[order]
+            new = np.append(True, (np.diff(word) != 0) | (np.diff(before) != 0))
+            yield pa.RecordBatch.from_arrays([pa.array(word[new].view(np.int64)), pa.array(before[new].view(np.int64))], names=["word", "before"])
+
+
+def _likelihood_ratios(counts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """How much likelier each word is in toxic text, by the models that leave out one fold each.
+
+    ``counts`` has for each ``word`` how many different words it follows in
+    ordinary and toxic text of every fold (``n0``, ``n1``, ...). Kneser-Ney: what
+    discounting frees in a class goes to the words in proportion to their
+    counts in both classes together, so that rare words tell little. Returns
+    ``word``, ``n`` and ``ratio0``, ``ratio1``, ... less what a word never seen has, and the latter.
+    """
+    seen = lambda k, toxic: sum(F.col(f"n{2 * j + toxic}") for j in range(FOLDS) if j != k)
+    kept = lambda k, toxic: F.greatest(seen(k, toxic) - DISCOUNT, F.lit(0.0))
+    both = [(k, toxic) for k in range(FOLDS) for toxic in (0, 1)]
+    totals = counts.agg(F.count("*"), *[F.sum(seen(*of)) for of in both], *[F.sum(kept(*of)) for of in both]).first()
+    size = {of: max(totals[1 + i] or 0, 1) for i, of in enumerate(both)}
+    free = {of: 1 - (totals[1 + len(both) + i] or 0) / size[of] for i, of in enumerate(both)}
+    unseen = np.array([(free[k, 1] / free[k, 0]) ** EMPHASIS for k in range(FOLDS)])
+    ratios = []
+    for k in range(FOLDS):
+        shared = (seen(k, 0) + seen(k, 1) + 1e-3) / (size[k, 0] + size[k, 1] + 1e-3 * totals[0])
+        ordinary, toxic = (kept(k, c) / size[k, c] + free[k, c] * shared for c in (0, 1))
+        ratios.append((F.pow(toxic / ordinary, F.lit(EMPHASIS)) - float(unseen[k])).cast("float").alias(f"ratio{k}"))
+    return counts.select("word", sum(F.col(f"n{k}") for k in range(2 * FOLDS)).alias("n"), *ratios), unseen
+
+
+def _usual_words(usual: pa.Table, unseen: np.ndarray, possible: MembershipFilter):
+    """Sum what the usual words of each text tell, and list its other words that the models may know."""
+    word = np.append(usual.column("word").to_numpy().view(np.uint64), np.uint64(2**64 - 1))
+    order = np.argsort(word)
+    word, ratios = word[order], np.stack([np.append(usual.column(f"ratio{k}").to_numpy(), 0)[order] for k in range(FOLDS)])
+    mean = ratios.mean(axis=0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, count = [], 0
         for batch in batches:
             for first, end in slices(batch.column("text")):
                 part = batch.slice(first, end - first)
                 hashes, bounds = words(part.column("text"))
-                if not len(hashes):
-                    continue
-                before = np.concatenate([np.zeros(1, np.uint64), hashes[:-1]])
-                starts = bounds[:-1][bounds[:-1] < bounds[1:]]
-                before[starts] = 0
-                group = np.repeat(part.column("fold").to_numpy() * 2 + part.column("toxic").to_numpy(), np.diff(bounds)).astype(np.uint64)
-                # 19 bits name the word, 42 bits its neighbour, 3 bits class and fold.
-                waiting.append((hashes >> np.uint64(45) << np.uint64(45)) | (mix(before ^ hashes) >> np.uint64(22) << np.uint64(3)) | group)
-                count += len(hashes)
-                if count >= _BLOCK_PAIRS // 2:
-                    yield pack(waiting)
-                    waiting, count = [], 0
-        if waiting:
-            yield pack(waiting)
-
-    return run
-
-
-def _neighbours(parts: pa.Table) -> pa.Table:
-    """How many distinct words stand before each word, in ordinary and toxic text of each fold."""
-    pairs = np.unique(np.frombuffer(b"".join(parts.column("pairs").to_pylist()), np.uint64))
-    rows = [np.bincount((pairs[(pairs & np.uint64(7)) == k] >> np.uint64(45)).astype(np.int64), minlength=_CELLS).astype(np.uint32) for k in range(2 * FOLDS)]
-    parts = np.split(np.stack(rows), _SLICES, axis=1)
-    return pa.table({"slice": pa.array(range(_SLICES), pa.int32()), "counts": pa.array([p.tobytes() for p in parts], pa.binary())})
-
-
-def likelihood_ratio(ordinary: np.ndarray, toxic: np.ndarray, discount: float = DISCOUNT) -> np.ndarray:
-    """How much likelier each word is in toxic text, from its neighbour counts per class.
-
-    Kneser-Ney: what discounting frees in a class goes to the words in
-    proportion to their counts in both classes together, so that rare words
-    tell little.
-    """
-    shared = (ordinary + toxic + 1e-3) / (ordinary + toxic + 1e-3).sum()
-    chances = []
-    for counts in (ordinary, toxic):
-        kept = np.maximum(counts - discount, 0) / max(counts.sum(), 1)
-        chances.append(kept + (1 - kept.sum()) * shared)
-    return (chances[1] / chances[0]).astype(np.float32)
-
-
-def _told(ratios: list[np.ndarray], keep: str):
-    """Sum of what the words of each text tell, and their number; column ``fold`` picks the model."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            told, n = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            fold = batch.column("fold").to_numpy()
-            for first, end in slices(batch.column("text")):
-                hashes, bounds = words(batch.column("text").slice(first, end - first))
-                cells = (hashes >> np.uint64(45)).astype(np.int64)
-                for k in range(end - first):
-                    own = cells[bounds[k] : bounds[k + 1]]
-                    told[first + k], n[first + k] = ratios[fold[first + k]][own].sum(dtype=float), len(own)
-            yield pa.RecordBatch.from_arrays([batch.column(keep), pa.array(told), pa.array(n)], names=[keep, "told", "n"])
+                n, fold = np.diff(bounds), part.column("fold").to_numpy()
+                row, at = np.repeat(np.arange(len(n)), n), np.searchsorted(word, hashes)
+                known = word[at] == hashes
+                add = lambda told: np.bincount(row[known], told[known], minlength=len(n))
+                crossed, told = add(ratios[fold[row], at]) + n * unseen[fold], add(mean[at]) + n * unseen.mean()
+                rest = ~known & possible(hashes)
+                ends = np.append(0, np.cumsum(np.bincount(row[rest], minlength=len(n)))).astype(np.int32)
+                others = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[rest].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), part.column("fold"), pa.array(n), pa.array(crossed), pa.array(told), others], names=["row", "doc_id", "fold", "n", "crossed", "told", "others"])
 
     return run
 
@@ -156,8 +147,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     toxic words in a long text still show, which a mean of logarithms would
     level out. A rising curve turns this evidence into a probability. The labelled documents are dealt
     into folds: the curve is fitted to each one's evidence by the model that
-    did not see its fold, and all models together judge the documents. Words are counted in 2^20
-    cells, which bounds what is broadcast.
+    did not see its fold, and all models together judge the documents. The counts are
+    a table with one row per word, so the vocabulary may grow with the input.
 
     Returns one row per input row: ``doc_id`` and ``score`` (0 to 1). Null and
     empty texts have no evidence and get the score that goes with that. Without
@@ -169,24 +160,27 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     labelled = keep_possible(rows, F.col("doc_id"), known.select("doc_id")).join(known, "doc_id")
     plain = labelled.select(plain_text(F.col("text")).alias("text"), "toxic")
     # By text, so that copies do not vouch for each other.
-    training = stored(plain.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")), "labelled")
-
-    size = training.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = size // 6 // _BLOCK_PAIRS + 1
-    pairs = training.mapInArrow(_word_pairs(blocks), "block long, pairs binary")
-    counts = pairs.groupBy("block").applyInArrow(_neighbours, "slice int, counts binary")
-    counts = total_counts(counts, _SLICES, 2 * FOLDS * _CELLS // _SLICES).reshape(_SLICES, FOLDS, 2, -1).transpose(1, 2, 0, 3).reshape(FOLDS, 2, _CELLS)
-    every = counts.sum(axis=0)
-    crossed = [likelihood_ratio(*(every - own)) ** EMPHASIS for own in counts]
-    del counts, every
-
-    seen = stored(training.mapInArrow(_told(crossed, "toxic"), "toxic int, told double, n long"), "told")
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold")
+    pairs = plain.select("text", "toxic", fold).mapInArrow(_word_pairs, "word long, before long").distinct()
+    group = F.col("before").bitwiseAND(F.lit(7))
+    counts = stored(pairs.groupBy("word").agg(*[F.count_if(group == k).alias(f"n{k}") for k in range(2 * FOLDS)]), "word-counts")
+    ratios, unseen = _likelihood_ratios(counts)
+
+    usual = ratios.orderBy(F.desc("n")).limit(_USUAL).toArrow()
+    texts = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", plain_text(F.col("text")).alias("text")).select("row", "doc_id", "text", fold)
+    columns = "row long, doc_id long, fold int, n long, crossed double, told double, others array<long>"
+    told = stored(texts.mapInArrow(_usual_words(usual, unseen, MembershipFilter(counts.select("word"))), columns), "usual-words")
+    rest = told.select("row", "fold", F.explode("others").alias("word")).join(ratios.drop("n"), "word")
+    names = [F.col(f"ratio{k}") for k in range(FOLDS)]
+    rest = rest.groupBy("row").agg(F.sum(F.element_at(F.array(*names), F.col("fold") + 1)).alias("more_crossed"), F.sum(sum(names) / FOLDS).alias("more"))
+    more = lambda name, by: (F.col(name) + F.coalesce(by, F.lit(0.0))).alias(name)
+    told = stored(told.drop("others").join(rest, "row", "left").select("doc_id", "n", more("crossed", "more_crossed"), more("told", "more")), "told")
+
+    seen = stored(told.join(known, "doc_id").select("toxic", "n", F.col("crossed").alias("told")), "labelled")
     evidence = _evidence(seen)
     bins = seen.groupBy(F.round(F.greatest(F.least(evidence, F.lit(20.0)), F.lit(-20.0)), 2).alias("x"), "toxic").count().collect()
     curve = _calibrate(np.array([[r.x, r.toxic, r["count"]] for r in bins], float).reshape(-1, 3))
 
-    texts = rows.select("doc_id", plain_text(F.col("text")).alias("text"), F.lit(0).alias("fold"))
-    told = texts.mapInArrow(_told([np.mean(crossed, axis=0)], "doc_id"), "doc_id long, told double, n long")
     return told.select("doc_id", evidence.alias("evidence")).mapInArrow(_scores(*curve), "doc_id long, score double")
 
 

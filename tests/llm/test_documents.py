@@ -120,6 +120,15 @@ def test_long_ordinary_texts_are_not_toxic(spark):
     assert sum(scores[k] >= 0.3 for k in range(600, 620)) <= 3
 
 
+def test_toxic_words_tell_in_a_large_vocabulary(spark):
+    rng = random.Random(8)  # invented words stand in for insults
+    text = lambda toxic: " ".join([f"w{rng.randrange(10**9)}" for _ in range(2500)] + ["the"] * 20 + (rng.sample([f"zorgle{k}" for k in range(40)], 12) if toxic else []))
+    docs = spark.createDataFrame([(k, text(k % 4 == 0)) for k in range(800)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(700)], "doc_id bigint, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert sum((scores[k] >= 0.3) == (k % 4 == 0) for k in range(700, 800)) >= 98
+
+
 def test_empty_tables(spark, rows):
     none = _frame(spark, rows).limit(0)
     assert exact_dedup.exact_duplicates(none).count() == 0
