@@ -56,7 +56,7 @@ def _turn_digests(conversations: DataFrame) -> DataFrame:
     """
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
     content = [F.xxhash64(F.lit(lane), text("role"), text("text")).alias(f"content_{lane}") for lane in "ab"]
-    turns = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", *content, F.length(text("text")).cast("long").alias("chars"))
+    turns = conversations.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long").alias("conv_id"), "turn", *content, F.length(text("text")).cast("long").alias("chars"))
     order = [F.col("turn").asc_nulls_first(), F.col("content_a"), F.col("content_b")]
     placed = global_rank(turns, order, ["conv_id"], "depth").withColumn("segment", F.floor((F.col("depth") - 1) / SEGMENT))
     lanes = {lane: F.xxhash64(F.lit(lane), "depth", f"content_{lane}") for lane in "ab"}
@@ -120,7 +120,8 @@ def prefix_trie(conversations: DataFrame, ids: DataFrame | None = None) -> DataF
 
     ``conversations`` has a row per turn: ``conv_id``, ``turn`` (its order, null
     first), ``role`` and ``text`` (null counts as empty); turns of equal order
-    go in a fixed order of their contents, and other columns are ignored.
+    go in a fixed order of their contents. Turns without ``conv_id`` and other
+    columns are ignored.
     ``ids`` may name further conversations, which have no turns. A node stands
     for a distinct sequence of first turns, the root for none; its members are
     the conversations that begin so. Returns for each node:

@@ -42,6 +42,7 @@ def test_trie_equals_a_plain_one(spark, monkeypatch, segment, counters):
     monkeypatch.setattr(prefix_trie, "_IDS_AT_ONCE", 3)
     talks = _made_up_talks(random.Random(segment), 70)
     rows = [(c, k or None, role, text or None, "clash", "clash") for c, turns in talks.items() for k, (role, text) in enumerate(turns)]
+    rows.append((None, 1, "user", "hi", "clash", "clash"))
     random.Random(1).shuffle(rows)
     ids = spark.createDataFrame([(c,) for c in talks], "conv_id bigint")
     got = prefix_trie.prefix_trie(spark.createDataFrame(rows, TURNS), ids)
