@@ -22,6 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ripplekit.llm.wordhash import slices
 from ripplekit.session import table
 
 #: How a text is cut into pieces, which are encoded one by one: endings after
@@ -44,17 +45,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class _State:
-    """A state: where each byte leads and what it emits, and what is left to emit if the piece ends here."""
-
-    __slots__ = ("end", "last", "steps", "threads")
-
-    def __init__(self, last: int, threads: list[tuple]):
-        self.last, self.threads = last, threads
-        self.steps: dict[int, tuple[bytes, _State]] = {}
-        self.end = _packed(threads[-1][0])
-
-
 def _packed(ids: tuple[int, ...]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -86,10 +76,10 @@ class Transducer:
         self._forget()
 
     def _forget(self) -> None:
-        self.start = None
-        gc.collect()
-        self.start = _State(-1, [((), _ROOT)])
-        self.states: dict[tuple, _State] = {}
+        """Start afresh, with the state before the first byte as number 0."""
+        self.states: dict[tuple, int] = {(-1, ((), _ROOT)): 0}
+        self.known, self.ends = [*self.states], [b""]
+        self.steps: dict[int, tuple[bytes, int]] = {}
         self.pairs: dict[int, bool] = {}
 
     def _take_apart(self, token: bytes, rank: int) -> bool:
@@ -136,18 +126,19 @@ class Transducer:
             else:
                 j += 1
 
-    def _step(self, state: _State, byte: int) -> tuple[bytes, _State]:
-        """Follow every thread by one byte and keep the result as a transition of ``state``."""
-        threads, whole, last, emitted = [], None, state.last, b""
-        for done, node in state.threads:
+    def _step(self, state: int, byte: int) -> tuple[bytes, int]:
+        """Follow every thread by one byte and keep what that emits and where it leads."""
+        threads, whole, emitted = [], None, b""
+        last, *before = self.known[state]
+        for done, node in before:
             node = self.tree.get(node << 8 | byte)
             if node is None:
                 continue
             if node in self.inner:
                 threads.append((done, node))
             if whole is None and (token := self.complete.get(node)) is not None:
-                before = done[-1] if done else last
-                if before < 0 or self._apart(before, token):
+                neighbour = done[-1] if done else last
+                if neighbour < 0 or self._apart(neighbour, token):
                     whole = (*done, token)
         threads.append((whole, _ROOT))
         # The first thread has the fewest tokens.
@@ -159,22 +150,23 @@ class Transducer:
             if threads[0][0]:
                 last = -1
         key = last, *threads
-        following = self.states.get(key)
-        if following is None:
-            following = self.states[key] = _State(last, threads)
-        state.steps[byte] = found = emitted, following
+        following = self.states.setdefault(key, len(self.known))
+        if following == len(self.known):
+            self.known.append(key)
+            self.ends.append(_packed(threads[-1][0]))
+        self.steps[state << 8 | byte] = found = emitted, following
         return found
 
     def encode(self, piece: bytes) -> bytes:
         """Token ids of a piece, as little-endian unsigned 32-bit integers."""
-        if len(self.states) > MOST_STATES:
+        if len(self.known) > MOST_STATES:
             self._forget()
-        state, out = self.start, []
+        state, out = 0, []
         for byte in piece:
-            emitted, state = state.steps.get(byte) or self._step(state, byte)
+            emitted, state = self.steps.get(state << 8 | byte) or self._step(state, byte)
             if emitted:
                 out.append(emitted)
-        out.append(state.end)
+        out.append(self.ends[state])
         return b"".join(out)
 
 
@@ -233,38 +225,50 @@ class Vocabulary:
         return bytes(out)
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def decoded(parts: Iterator[np.ndarray], tokens: dict[int, bytes]) -> Iterator[str]:
+    """Decode ids that arrive part by part.
+
+    A character whose bytes are spread over parts appears with the part that
+    completes it; bytes that form none become U+FFFD.
+    """
+    machine = codecs.getincrementaldecoder("utf-8")("replace")
+    for ids in parts:
+        yield machine.decode(b"".join(map(tokens.__getitem__, ids.tolist())))
+    yield machine.decode(b"", final=True)
+
+
+def _text(packed: bytes, tokens: dict[int, bytes]) -> str:
+    ids = np.frombuffer(packed, "<u4")
+    return "".join(decoded((ids[k : k + _AT_ONCE] for k in range(0, len(ids), _AT_ONCE)), tokens))
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
     """Encode every text, without special tokens.
 
     ``ranks`` holds every single byte and the merged tokens, see
     :func:`read_ranks`. Returns one row per input row, repeated ones too:
     ``doc_id`` and ``ids``, the token ids packed as little-endian unsigned
-    32-bit integers. Null and empty texts have no ids; bytes that are not UTF-8
-    count as U+FFFD. Other columns are ignored.
+    32-bit integers; with ``decode`` also ``decoded``, the text that these ids
+    give again, so that a run can be verified in one pass. Null and empty texts
+    have no ids; bytes that are not UTF-8 count as U+FFFD. Other columns are
+    ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
-        gc.disable()  # states are never garbage: looking through them again and again takes a third of the time
+        gc.disable()  # the growing tables hold no cycles, and searching them for some takes a third of the time
         for batch in batches:
-            ids = [vocabulary.encode((text.as_py() or b"").decode("utf-8", "replace")) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            for first, end in slices(batch.column(1)):
+                part = batch.slice(first, end - first)
+                ids = [vocabulary.encode((text.as_py() or b"").decode("utf-8", "replace")) for text in part.column(1)]
+                columns = {"doc_id": part.column(0), "ids": pa.array(ids, pa.binary())}
+                if decode:
+                    columns["decoded"] = pa.array([_text(packed, vocabulary.pieces.machine.tokens) if packed else "" for packed in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, ids binary")
-
-
-def decoded(parts: Iterator[np.ndarray], tokens: dict[int, bytes]) -> Iterator[str]:
-    """Decode ids that arrive part by part.
-
-    A character whose bytes are spread over parts appears with the part that
-    completes it; bytes that form none become U+FFFD.
-    """
-    machine = codecs.getincrementaldecoder("utf-8")("replace")
-    for ids in parts:
-        yield machine.decode(b"".join(map(tokens.__getitem__, ids.tolist())))
-    yield machine.decode(b"", final=True)
+    return rows.mapInArrow(run, "doc_id long, ids binary" + ", decoded string" * decode)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -276,12 +280,8 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = shared.value
         for batch in batches:
-            texts = []
-            for packed in batch.column("ids"):
-                ids = np.frombuffer(packed.as_py() or b"", "<u4")
-                texts.append("".join(decoded((ids[k : k + _AT_ONCE] for k in range(0, len(ids), _AT_ONCE)), tokens)))
+            texts = [_text(packed.as_py() or b"", shared.value) for packed in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
@@ -290,10 +290,9 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode all ``documents`` and decode them again: number of ids per document, digests of the ids and of the decoded text."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    texts = decode_ids(encode_texts(table(spark, data_dir, "documents"), ranks), ranks)
-    return texts.select(
+    return encode_texts(table(spark, data_dir, "documents"), ranks, decode=True).select(
         "doc_id",
         F.floor(F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -34,8 +34,9 @@ def test_ids_equal_those_of_the_tokenizer_library(spark, ranks):
     texts = [None, "", *_texts(2000), "ab" * 50_000, "x" * 100_000]
     docs = spark.createDataFrame([(k, t, b"clash") for k, t in enumerate(texts)], "doc_id bigint, text string, ids binary")
     library = _library(ranks)
-    encoded = byte_bpe.encode_texts(docs, ranks)
+    encoded = byte_bpe.encode_texts(docs, ranks, decode=True)
     got = {r.doc_id: r for r in byte_bpe.decode_ids(encoded, ranks).collect()}
+    assert {r.doc_id: r.decoded for r in encoded.collect()} == {k: t or "" for k, t in enumerate(texts)}
     assert len(got) == len(texts)
     for k, text in enumerate(texts):
         ids = library.encode_ordinary(text or "")
