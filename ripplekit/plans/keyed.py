@@ -314,72 +314,6 @@ def late_rows_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def final_window_counts_stream(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str,
-                               window_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS) -> DataFrame:
-    """Stream keyed lines and append each window's count of on-time rows to
-    CSV files once, when the watermark makes it final.
-
-    Per micro-batch: the largest event time of earlier batches is read from a
-    progress folder (written per batch id, so a replay reads the same value),
-    rows are routed with the per-row watermark, on-time rows are stored, and
-    the windows that became final in this batch are written as CSV under the
-    batch id (a replay overwrites its own files). When the input is exhausted
-    the remaining windows are final too and are written under ``end``.
-    """
-    from ripplekit.streaming.runner import batch_order, run_until_caught_up, write_batch
-
-    rows_dir, progress_dir, csv_dir = f"{out}/rows", f"{out}/progress", f"{out}/csv"
-
-    def carried(batch_id: int):
-        try:
-            prog = spark.read.parquet(progress_dir)
-        except Exception:
-            return None
-        got = prog.where(batch_order() < batch_id).agg(F.max("max_ms")).first()[0]
-        return got
-
-    def finals(lo_wm, hi_wm, tag) -> None:
-        stored = spark.read.parquet(rows_dir)
-        end_cut = F.col("w_end") - 1
-        cond = F.lit(True) if hi_wm is None else (end_cut <= F.lit(hi_wm))
-        if lo_wm is not None:
-            cond = cond & (end_cut > F.lit(lo_wm))
-        counts = stored.where(cond).groupBy("key", "w_start", "w_end").agg(F.count(F.lit(1)).alias("count"))
-        write_batch(counts.select("key", "w_start", "w_end", "count"), csv_dir, tag, fmt="csv")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        prev_max = carried(batch_id)
-        valid = parse_keyed_lines(batch).where("valid").select("seq", "key", "event_ms", "value")
-        routed = with_watermark_routes(valid, delay_ms=delay_ms, window_ms=window_ms, carried_max=prev_max)
-        write_batch(routed.where(F.col("route") == "on_time").select("seq", "key", "event_ms", "w_start", "w_end"),
-                    rows_dir, batch_id)
-        batch_max = valid.agg(F.max("event_ms")).first()[0]
-        new_max = max([m for m in (prev_max, batch_max) if m is not None], default=None)
-        write_batch(spark.createDataFrame([(new_max,)], "max_ms bigint"), progress_dir, batch_id)
-        if new_max is not None:
-            finals(None if prev_max is None else prev_max - delay_ms, new_max - delay_ms, batch_id)
-
-    run_until_caught_up(lines.writeStream.foreachBatch(process), checkpoint)
-    last = spark.read.parquet(progress_dir).agg(F.max("max_ms")).first()[0]
-    if last is not None:
-        finals(last - delay_ms, None, "end")
-    back = spark.read.schema("key string, w_start bigint, w_end bigint, count bigint, batch_id string").csv(csv_dir)
-    return back.select(
-        "key", F.timestamp_millis("w_start").alias("window_start"), F.timestamp_millis("w_end").alias("window_end"), "count"
-    )
-
-
-def window_results_to_files(spark: SparkSession, data_dir: str, out: str | None = None,
-                            checkpoint: str | None = None) -> DataFrame:
-    """Final 5 s window counts of the keyed-line stream, appended as CSV."""
-    from ripplekit.streaming.runner import stream_table
-
-    base = work_path(spark, "window_files")
-    return final_window_counts_stream(
-        spark, stream_table(spark, data_dir, "keyed_lines"), out or f"{base}/out", checkpoint or f"{base}/checkpoint"
-    )
-
-
 # Expected-result SQL (DuckDB dialect) for the keyed-line jobs, used by the tests.
 _VALID_LINES_SQL = """
 WITH p AS (SELECT seq, string_split(line, ' ') AS f FROM keyed_lines),

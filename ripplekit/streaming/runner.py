@@ -10,7 +10,9 @@ between the sink write and the checkpoint commit) changes nothing:
 
 * ``write_batch`` overwrites the folder partition of its batch id;
 * ``latest_by_key`` reads such a folder as a keyed table where the newest
-  batch wins, which turns update-mode output into absolute values.
+  batch wins, which turns update-mode output into absolute values;
+* ``Carried`` hands a small table, such as the windows still open, from one
+  batch to the next.
 """
 
 from __future__ import annotations
@@ -86,4 +88,46 @@ def latest_by_key(spark: SparkSession, path: str, schema: T.StructType, keys: Se
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
 
 
+class Carried:
+    """A table that every micro-batch takes over from the one before and replaces.
+
+    Two copies alternate, so a replayed batch finds what it found before, and
+    the space taken does not grow with the number of batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/start")
+
+    def after(self, batch_id: int) -> DataFrame:
+        """The rows that batch ``batch_id`` left; before the first batch there are none."""
+        copy = batch_id % 2 if batch_id >= 0 else "start"
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{copy}")
+
+    def save(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{batch_id % 2}")
+
+
+class Progress:
+    """The newest event time that a stream has seen, in epoch milliseconds."""
+
+    #: The newest time of a stream that has been closed: whatever arrives afterwards is late.
+    CLOSED = 1 << 62
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.rows = Carried(spark, path, "batch_id bigint, newest_ms bigint")
+
+    def before(self, batch_id: int) -> int | None:
+        row = self.rows.after(batch_id - 1).first()
+        return row.newest_ms if row else None
+
+    def save(self, newest_ms: int | None, batch_id: int) -> None:
+        self.rows.save(self.rows.spark.createDataFrame([(batch_id, newest_ms)], self.rows.schema), batch_id)
+
+    def last(self) -> tuple[int, int | None]:
+        """The last batch and the newest time after it; batch -1 if there was none."""
+        row = self.rows.spark.read.schema(self.rows.schema).parquet(f"{self.rows.path}/*").orderBy(F.desc("batch_id")).first()
+        return (row.batch_id, row.newest_ms) if row else (-1, None)
+
+
 BatchFunction = Callable[[DataFrame, int], None]
