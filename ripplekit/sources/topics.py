@@ -8,8 +8,11 @@ same record logic testable where no broker runs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 
 def publish(df: DataFrame, topic: str, target: str | None = None, servers: str | None = None,
@@ -47,12 +50,24 @@ def start_offsets_at(records: DataFrame, start_ts: str) -> DataFrame:
     )
 
 
-def starting_offsets_json(ledger_rows: list[tuple[str, int, int]]) -> str:
-    """``startingOffsets`` JSON for the Kafka source from (topic, partition,
-    next offset) rows; partitions not listed start at the latest offset."""
-    import json
+def kafka_source_options(servers: str, topics: Sequence[str], starting: str = "latest", max_records: int | None = None) -> dict[str, str]:
+    """Options of a Kafka stream over ``topics``.
+
+    ``starting`` is ``earliest``, ``latest``, or offsets for every partition.
+    Records that the topic has already dropped are an error, not a silent gap.
+    """
+    options = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": starting, "failOnDataLoss": "true"}
+    return options | ({"maxOffsetsPerTrigger": str(max_records)} if max_records else {})
+
+
+def stream_topics(spark: SparkSession, servers: str, topics: Sequence[str], starting: str = "latest", max_records: int | None = None) -> DataFrame:
+    """Stream Kafka records with the columns of the other topic functions. Needs Spark's Kafka connector."""
+    records = spark.readStream.format("kafka").options(**kafka_source_options(servers, topics, starting, max_records)).load()
+    return records.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), F.col("key").cast("string"), F.col("value").cast("string"))
+
 
-    spec: dict[str, dict[str, int]] = {}
-    for topic, partition, offset in ledger_rows:
-        spec.setdefault(topic, {})[str(partition)] = int(offset)
-    return json.dumps(spec)
+def publish_stream(df: DataFrame, topic: str, servers: str, checkpoint: str) -> DataStreamWriter:
+    """Write a stream of ``key`` and ``value`` to a Kafka topic, at least once."""
+    records = df.select(F.col("key").cast("string"), F.col("value").cast("string"))
+    options = {"kafka.bootstrap.servers": servers, "topic": topic, "checkpointLocation": checkpoint}
+    return records.writeStream.format("kafka").options(**options)
