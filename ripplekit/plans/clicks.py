@@ -7,11 +7,12 @@ cannot be decoded are set aside, never dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripplekit.functions.records import decode_click_value
 from ripplekit.operators.scan import Running, ordered_scan
+from ripplekit.operators.sessions import sessions
 from ripplekit.session import table, work_path
 
 EVENT_COLUMNS = ["topic", "partition", "offset", "ts", "user_id", "event_time", "event_type", "product_id"]
@@ -133,6 +134,56 @@ def user_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per state of a user with the snapshots and the time in which it held."""
+    return user_states(table(spark, data_dir, "user_snapshots"))
+
+
+def user_states(snapshots: DataFrame) -> DataFrame:
+    """Turn full snapshots into the runs of successive versions in which a user
+    stays the same. A user who is missing in between starts a new run.
+
+    Versions are numbered on their own, a row each, so that only a user's own
+    rows are sorted together.
+    """
+    by_version = Window.orderBy("version")
+    versions = snapshots.groupBy("version").agg(F.min("loaded_at").alias("since")).select(
+        "version", "since", F.row_number().over(by_version).alias("step"), F.lead("since").over(by_version).alias("until")
+    )
+    own = Window.partitionBy("user_id").orderBy("step")
+    same = (F.lag("step").over(own) + 1 == F.col("step"))
+    for c in ("user_name", "user_age"):
+        same = same & F.lag(c).over(own).eqNullSafe(F.col(c))
+    rows = snapshots.dropDuplicates(["version", "user_id"]).drop("loaded_at").join(F.broadcast(versions), "version")
+    runs = rows.withColumn("starts", (~F.coalesce(same, F.lit(False))).cast("int")).withColumn("run", F.sum("starts").over(own))
+    return runs.groupBy("user_id", "run").agg(
+        F.min("version").alias("first_version"), F.max("version").alias("last_version"),
+        F.first("user_name").alias("user_name"), F.first("user_age").alias("user_age"),
+        F.min("since").alias("valid_from"), F.max_by("until", "step").alias("valid_to"),
+    ).drop("run")
+
+
+def with_current_user(click_rows: DataFrame, states: DataFrame) -> DataFrame:
+    """Add the user's name and age at each event's append time; events of users
+    unknown at that time are dropped. An event meets only its own user's states."""
+    held = states.select(F.col("user_id").alias("u_id"), "user_name", "user_age", "valid_from", "valid_to")
+    current = (F.col("ts") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
+    joined = click_rows.join(held, (F.col("user_id") == F.col("u_id")) & current)
+    return joined.select("partition", "offset", "user_id", "event_time", "event_type", "product_id", "user_name", "user_age")
+
+
+def click_session_funnel(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each user with their browse, cart and purchase counts."""
+    kind, gap = F.lower(F.trim("event_type")), gap_minutes * 60_000_000
+    counts = {"browses": "browse", "carts": "cart", "purchases": "purchase"}
+    timed = events(spark, data_dir).select("user_id", F.unix_micros("ts").alias("at"), *[(kind == k).cast("int").alias(c) for c, k in counts.items()])
+    found = sessions(timed, "user_id", "at", gap, [*counts])
+    return found.select(
+        F.col("key").alias("user_id"), F.timestamp_micros("first").alias("session_start"), F.timestamp_micros(F.col("last") + gap).alias("session_end"),
+        F.col("rows").alias("events"), *counts,
+    )
+
+
 def click_user_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valid record, the user's name from the key-value view of the
     latest snapshot (null on a miss), in input order."""
@@ -184,3 +235,37 @@ def order_click_rows(order_rows: DataFrame, click_rows: DataFrame) -> DataFrame:
     )
     cols = ["source", "order_id", "student_id", "money", "click_user", "event_type", "product_id", "event_ms"]
     return o.unionByName(c, allowMissingColumns=True).select(*cols)
+
+
+# Expected-result SQL (DuckDB dialect), used by the tests.
+_EVENTS_SQL = """
+WITH r AS (SELECT *, CASE WHEN json_valid(value) AND ltrim(value)[1] = '{' THEN value::JSON END AS j FROM click_records),
+p AS (SELECT *, j ->> '$.productID' AS product, j ->> '$.userID' AS user_id, lower(trim(j ->> '$.eventType', ' ')) AS kind FROM r WHERE j IS NOT NULL),
+e AS (SELECT * FROM p WHERE product IS NULL OR regexp_full_match(product, '-?[0-9]+'))
+"""
+
+SESSION_FUNNEL_SQL = _EVENTS_SQL + """
+, g AS (SELECT *, CASE WHEN ts - lag(ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+        FROM e WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts, partition, "offset")),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts, partition, "offset" ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT user_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end, count(*) AS events,
+       count(*) FILTER (kind = 'browse') AS browses, count(*) FILTER (kind = 'cart') AS carts, count(*) FILTER (kind = 'purchase') AS purchases
+FROM s GROUP BY user_id, session
+"""
+
+USER_HISTORY_SQL = """
+WITH v AS (SELECT version, min(loaded_at) AS since FROM user_snapshots GROUP BY version),
+n AS (SELECT *, row_number() OVER (ORDER BY version) AS step, lead(since) OVER (ORDER BY version) AS until FROM v),
+u AS (SELECT DISTINCT version, user_id, user_name, user_age, step, since, until FROM user_snapshots JOIN n USING (version)),
+g AS (SELECT *, step - row_number() OVER (PARTITION BY user_id, user_name, user_age ORDER BY step) AS run FROM u)
+SELECT user_id, min(version) AS first_version, max(version) AS last_version, user_name, user_age, min(since) AS valid_from, 
+       CASE WHEN max(step) < (SELECT max(step) FROM n) THEN max(until) END AS valid_to
+FROM g GROUP BY user_id, user_name, user_age, run
+"""
+
+CLICKS_WITH_CURRENT_USER_SQL = _EVENTS_SQL + """
+, v AS (SELECT version, min(loaded_at) AS since FROM user_snapshots GROUP BY version),
+c AS (SELECT e.*, (SELECT max_by(version, since) FROM v WHERE since <= e.ts) AS version FROM e)
+SELECT partition, "offset", c.user_id, j ->> '$.eventTime' AS event_time, j ->> '$.eventType' AS event_type, coalesce(product::INT, 0) AS product_id, user_name, user_age
+FROM c JOIN user_snapshots u ON u.version = c.version AND u.user_id = c.user_id
+"""

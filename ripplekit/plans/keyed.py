@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ripplekit.functions.text import at
 from ripplekit.operators.scan import Running, ordered_scan
+from ripplekit.operators.sessions import sessions
 from ripplekit.session import table, work_path
 
 WINDOW_MS = 5000
@@ -133,25 +134,11 @@ def window_fold_seeded(spark: SparkSession, data_dir: str, seed: int = 100) -> D
 
 
 def key_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 5000) -> DataFrame:
-    """Sessions per key: runs whose consecutive event times are at most
-    ``gap_ms`` apart. Two ordered scans (gap flag, then session number), so a
-    hot key never lands in one task."""
-    rows = valid_rows(spark, data_dir).select("key", "event_ms", "value", "seq")
-    order = [F.col("event_ms").asc(), F.col("seq").asc()]
-    first = ordered_scan(rows, ["key"], order, [Running("prev_ms", "max", "event_ms")], before=True, position="pos")
-    flagged = first.select(
-        "key", "event_ms", "value", "seq",
-        F.when(
-            F.col("prev_ms_before").isNull() | (F.col("event_ms") - F.col("prev_ms_before") > gap_ms), 1
-        ).otherwise(0).alias("starts"),
-    )
-    second = ordered_scan(flagged, ["key"], order, [Running("session_no", "sum", "starts")], position="pos")
-    return second.groupBy("key", "session_no").agg(
-        F.min("event_ms").alias("s"), F.max("event_ms").alias("e"),
-        F.count(F.lit(1)).alias("rows"), F.sum("value").cast("bigint").alias("total"),
-    ).select(
-        "key", F.timestamp_millis("s").alias("session_start"),
-        F.timestamp_millis(F.col("e") + gap_ms).alias("session_end"), "rows", "total",
+    """Sessions per key: runs whose consecutive event times are at most ``gap_ms`` apart."""
+    found = sessions(valid_rows(spark, data_dir), "key", "event_ms", gap_ms, ["value"])
+    return found.select(
+        "key", F.timestamp_millis("first").alias("session_start"), F.timestamp_millis(F.col("last") + gap_ms).alias("session_end"),
+        "rows", F.col("value").alias("total"),
     )
 
 

@@ -131,3 +131,23 @@ def test_range_join_takes_ranges_beyond_the_domain(spark):
     ranges = spark.createDataFrame([("all", 0, 2**32 - 1), ("beyond", 2**32 - 2, 10**18), ("outside", 2**40, 10**18)], "r string, lo bigint, hi bigint")
     got = sorted((r.v, r.r) for r in range_join(points, "v", ranges, "lo", "hi").collect())
     assert got == [(5, "all"), (2**32 - 1, "all"), (2**32 - 1, "beyond")]
+
+
+def test_sessions_run_on_across_tasks(spark):
+    import random
+
+    from ripplekit.operators.sessions import sessions
+
+    rng = random.Random(2)
+    rows = [(rng.choice(["hot", "hot", "hot", "k1", None]), rng.choice([rng.randint(0, 3000), None]), rng.randint(-5, 5), "x") for _ in range(600)]
+    want = []
+    for key in ("hot", "k1"):
+        for time, value in sorted((t, v) for k, t, v, _ in rows if k == key and t is not None):
+            if want and want[-1][0] == key and time - want[-1][2] <= 7:
+                want[-1][2:] = [time, want[-1][3] + 1, want[-1][4] + value]
+            else:
+                want.append([key, time, time, 1, value])
+    df = spark.createDataFrame(rows, "who string, at int, value int, rows string").repartition(5)
+    got = sessions(df, "who", "at", 7, ["value"])
+    assert sorted(map(list, got.collect())) == sorted(want)
+    assert sessions(df.limit(0), "who", "at", 7).count() == 0
