@@ -151,3 +151,12 @@ def test_sessions_run_on_across_tasks(spark):
     got = sessions(df, "who", "at", 7, ["value"])
     assert sorted(map(list, got.collect())) == sorted(want)
     assert sessions(df.limit(0), "who", "at", 7).count() == 0
+
+
+def test_sequence_file_keeps_large_and_small_keys(spark, tmp_path):
+    from ripplekit.sources.files import read_sequence_file, write_sequence_file
+
+    rows = [(1, "a"), (2**40, "é"), (-3, ""), (0, "b")]
+    for name, some in (("all", rows), ("none", [])):
+        write_sequence_file(spark.createDataFrame(some, "k bigint, v string"), "k", "v", str(tmp_path / name))
+        assert sorted(map(tuple, read_sequence_file(spark, str(tmp_path / name)).collect())) == sorted(some)
