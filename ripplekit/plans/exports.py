@@ -58,6 +58,35 @@ def ad_export_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in AD_COLUMNS])
 
 
+def campaign_performance(spark: SparkSession, data_dir: str, set_aside: str | None = None) -> DataFrame:
+    """Daily impressions, clicks, exact cost, click rate and cost per click of
+    each campaign. Lines whose date or figures can't be read go to ``set_aside``."""
+    converted, rejected = convert_ad_export(table(spark, data_dir, "ad_export"))
+    day = F.when(F.col("ad_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("ad_date").try_cast("date"))
+    count = lambda name: F.when(F.col(name).rlike(r"^[0-9]+\z"), F.col(name).try_cast("bigint"))
+    cost = F.when(F.col("cost").rlike(r"^[0-9]+(\.[0-9]{1,2})?\z"), F.col("cost").try_cast("decimal(18,2)"))
+    read = converted.withColumns({"day": day, "shown": count("impressions"), "clicked": count("clicks"), "paid": cost})
+    usable = F.col("day").isNotNull() & F.col("shown").isNotNull() & F.col("clicked").isNotNull() & F.col("paid").isNotNull()
+    aside = read.where(~usable).select(F.concat_ws(AD_SEPARATOR, *AD_COLUMNS).alias("line"))
+    aside.union(rejected).write.mode("overwrite").text(set_aside or work_path(spark, "unusable_ads"))
+    sums = read.where(usable).groupBy(F.col("day").alias("ad_date"), "campaign_id").agg(
+        F.sum("shown").alias("impressions"), F.sum("clicked").alias("clicks"), F.sum("paid").cast("decimal(20,2)").alias("cost")
+    )
+    ratio = lambda a, b: F.when(F.col(b) != 0, F.col(a).cast("double") / F.col(b))
+    return sums.withColumns({"click_rate": ratio("clicks", "impressions"), "cost_per_click": ratio("cost", "clicks")})
+
+
+#: The same figures as DuckDB SQL.
+CAMPAIGN_PERFORMANCE_SQL = r"""
+WITH f AS (SELECT string_split(line, '\001') AS f FROM ad_export),
+u AS (SELECT try_cast(f[1] AS DATE) AS ad_date, f[4] AS campaign_id, f[10]::BIGINT AS shown, f[11]::BIGINT AS clicked, f[12]::DECIMAL(18, 2) AS paid
+      FROM f WHERE (len(f) = 35 OR len(f) = 36 AND f[36] = '') AND regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+      AND regexp_full_match(f[10], '[0-9]+') AND regexp_full_match(f[11], '[0-9]+') AND regexp_full_match(f[12], '[0-9]+([.][0-9]{1,2})?')),
+s AS (SELECT ad_date, campaign_id, sum(shown)::BIGINT AS impressions, sum(clicked)::BIGINT AS clicks, sum(paid)::DECIMAL(20, 2) AS cost FROM u WHERE ad_date IS NOT NULL GROUP BY ALL)
+SELECT *, clicks / nullif(impressions, 0) AS click_rate, cost::DOUBLE / nullif(clicks, 0) AS cost_per_click FROM s
+"""
+
+
 def log_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder`` (recursively; ``.gz`` files
     decompressed by extension)."""

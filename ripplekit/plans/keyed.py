@@ -9,7 +9,7 @@ windows are epoch-aligned and half-open ``[start, end)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripplekit.functions.text import at
@@ -142,6 +142,28 @@ def key_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 5000) -> Data
     )
 
 
+def sensor_minute_series(spark: SparkSession, data_dir: str, first: str = "2025-06-03 09:00:00+00:00", minutes: int = 120) -> DataFrame:
+    """An even series per key: one row a minute from ``first`` on, in which silent
+    minutes carry the last known value.
+
+    Readings are summed up per key and minute first, those before the series
+    together; the window that carries values on sees only these few rows.
+    """
+    start = F.lit(first).cast("timestamp")
+    minute = F.floor((F.col("event_ms") - F.unix_millis(start)) / 60_000).cast("int")
+    rows = valid_rows(spark, data_dir).withColumn("minute", F.greatest(minute, F.lit(-1))).where(F.col("minute") < minutes)
+    known = rows.groupBy("key", "minute").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean_value"), F.max_by("value", F.struct("event_ms", "seq")).alias("latest")
+    )
+    grid = known.select("key").distinct().select("key", F.explode(F.sequence(F.lit(-1), F.lit(minutes - 1))).alias("minute"))
+    so_far = Window.partitionBy("key").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    series = grid.join(known, ["key", "minute"], "left").withColumn("last_value", F.last("latest", ignorenulls=True).over(so_far))
+    return series.where("minute >= 0").select(
+        "key", F.timestamp_millis(F.unix_millis(start) + F.col("minute") * 60_000).alias("minute_start"),
+        F.coalesce("readings", F.lit(0)).cast("bigint").alias("readings"), "mean_value", "last_value",
+    )
+
+
 def _arrival_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = valid_rows(spark, data_dir).select(F.col("seq").alias("arrival"), "key", "value")
     return ordered_scan(rows, ["key"], [F.col("arrival").asc()])
@@ -375,6 +397,15 @@ SELECT key, make_timestamp(min(event_ms) * 1000) AS session_start, make_timestam
 FROM s GROUP BY key, sid
 """
 
+MINUTE_SERIES_SQL = _VALID_LINES_SQL + """
+, m AS (SELECT unnest(range(120)) * 60000 + 1748941200000 AS ms),
+k AS (SELECT DISTINCT key FROM v WHERE event_ms < 1748941200000 + 7200000)
+SELECT key, make_timestamp(ms * 1000) AS minute_start, (SELECT count(*) FROM v WHERE v.key = k.key AND event_ms BETWEEN ms AND ms + 59999) AS readings,
+       (SELECT avg(value) FROM v WHERE v.key = k.key AND event_ms BETWEEN ms AND ms + 59999) AS mean_value,
+       (SELECT max_by(value, (event_ms, seq)) FROM v WHERE v.key = k.key AND event_ms < ms + 60000) AS last_value
+FROM k, m
+"""
+
 SLIDING_COUNT_WINDOW_SQL = _VALID_LINES_SQL + """
 , r AS (SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY seq) AS rn,
                sum(value) OVER (PARTITION BY key ORDER BY seq ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS t FROM v)

@@ -7,12 +7,12 @@ field 3 the ``[dd/Mon/yyyy:HH:mm:ss`` time and field 10 the quoted referrer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripplekit.functions.text import at, fields, first_token
 from ripplekit.operators.scan import global_rank
-from ripplekit.session import table
+from ripplekit.session import table, work_path
 
 
 def access_fields(lines: DataFrame) -> DataFrame:
@@ -49,38 +49,80 @@ def top_referrers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 
 def _rank_window():
-    from pyspark.sql import Window
-
     # ranks the at most k rows left after the limit
     return Window.orderBy(F.col("hits").desc(), F.col("referrer").asc())
 
 
-def daily_web_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per calendar day: page views, unique visitors and the top referrer."""
-    f = access_fields(table(spark, data_dir, "access_log"))
+def dated_views(lines: DataFrame) -> DataFrame:
+    """Lines with a valid time, counted per ``day`` (UTC), ``client`` text and
+    ``referrer`` (null where the line has none): few rows for many lines."""
+    f = access_fields(lines)
     stamp = at("f", 3)
     ts = F.when(stamp.startswith("["), F.try_to_timestamp(F.substring(stamp, 2, 1 << 20), F.lit("dd/MMM/yyyy:HH:mm:ss")))
-    dated = f.select(
-        F.to_date(ts).alias("day"),
-        at("f", 0).alias("client"),
-        F.when(F.size("f") >= 11, at("f", 10)).alias("referrer"),
-    ).where(F.col("day").isNotNull())
-    daily = dated.groupBy("day").agg(
-        F.count(F.lit(1)).alias("page_views"),
-        F.count_distinct("client").alias("unique_visitors"),
+    dated = f.select(F.to_date(ts).alias("day"), at("f", 0).alias("client"), F.when(F.size("f") >= 11, at("f", 10)).alias("referrer"))
+    return dated.where(F.col("day").isNotNull()).groupBy("day", "client", "referrer").agg(F.count(F.lit(1)).alias("views"))
+
+
+def daily_web_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar day: page views, unique visitors and the top referrer."""
+    views = dated_views(table(spark, data_dir, "access_log"))
+    daily = views.groupBy("day", "client").agg(F.sum("views").alias("views")).groupBy("day").agg(
+        F.sum("views").alias("page_views"), F.count(F.lit(1)).alias("unique_visitors")
     )
-    refs = dated.where(F.col("referrer").isNotNull()).groupBy("day", "referrer").agg(F.count(F.lit(1)).alias("n"))
+    refs = views.where(F.col("referrer").isNotNull()).groupBy("day", "referrer").agg(F.sum("views").alias("n"))
     best = refs.groupBy("day").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("referrer"))).alias("b"))
-    out = daily.join(best, "day", "left")
-    return out.select(
-        "day",
-        "page_views",
-        "unique_visitors",
-        F.col("b.referrer").alias("top_referrer"),
-        F.coalesce(-F.col("b.neg"), F.lit(0)).cast("bigint").alias("top_referrer_hits"),
+    return daily.join(best, "day", "left").select(
+        "day", "page_views", "unique_visitors",
+        F.col("b.referrer").alias("top_referrer"), F.coalesce(-F.col("b.neg"), F.lit(0)).cast("bigint").alias("top_referrer_hits"),
     )
 
 
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the visitors first seen on a day come back on each later day."""
+    seen = dated_views(table(spark, data_dir, "access_log")).groupBy("client").agg(F.min("day").alias("first_day"), F.collect_set("day").alias("days"))
+    later = seen.select("first_day", F.explode("days").alias("day")).groupBy("first_day", F.date_diff("day", "first_day").alias("days_later"))
+    # One row per pair of days: the cohort's own day comes first.
+    cohort = F.first("visitors").over(Window.partitionBy("first_day").orderBy("days_later"))
+    counts = later.agg(F.count(F.lit(1)).alias("visitors")).withColumn("cohort_size", cohort)
+    return counts.withColumn("retention", F.col("visitors") / F.col("cohort_size"))
+
+
+#: The parts of a whole access-log line, in order.
+_LINE = (
+    r'^([^ ]+) +[^ ]+ +[^ ]+ +\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]'
+    r' +"([^ "]+) ([^ "]+) ([^ "]+)" +([0-9]{3}) +([0-9]{1,18}|-) +"([^"]*)" +"([^"]*)" *\z'
+)
+
+
+def load_access_log(lines: DataFrame, log_name: str, table_dir: str, quarantine_dir: str) -> None:
+    """Add a log to the typed table in ``table_dir``, split by day.
+
+    Lines that cannot be read go unchanged to ``quarantine_dir``. Both keep what
+    came from ``log_name`` (letters, digits, ``_``, ``-`` and ``.``) apart, so
+    loading a log again replaces its own rows.
+    """
+    part = lambda i: F.regexp_extract("line", _LINE, i)
+    given = lambda i: F.nullif(part(i), F.lit("-"))
+    time = F.try_to_timestamp(part(2), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    rows = lines.select(
+        "line", F.to_date(time).alias("day"), time.alias("request_time"), part(1).alias("client"), part(3).alias("method"), part(4).alias("path"),
+        part(5).alias("protocol"), part(6).try_cast("int").alias("status"), given(7).try_cast("bigint").alias("bytes"), given(8).alias("referrer"), given(9).alias("user_agent"),
+    )
+    # A log has a folder of its own, so that days it no longer holds go as well.
+    folder = f"log={log_name}"
+    rows.where("request_time IS NOT NULL").drop("line").write.mode("overwrite").partitionBy("day").parquet(f"{table_dir}/{folder}")
+    rows.where("request_time IS NULL").select("line").write.mode("overwrite").parquet(f"{quarantine_dir}/{folder}")
+
+
+def access_log_table(spark: SparkSession, data_dir: str, table_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
+    """Load the access log into a typed table split by day, and return the table."""
+    base = work_path(spark, "access_log")
+    table_dir = table_dir or f"{base}/table"
+    load_access_log(table(spark, data_dir, "access_log"), "access_log", table_dir, quarantine_dir or f"{base}/quarantine")
+    columns = "request_time timestamp, client string, method string, path string, protocol string, status int, bytes bigint, referrer string, user_agent string"
+    return spark.read.schema(f"{columns}, day date, log string").parquet(table_dir).select("day", *[c.split()[0] for c in columns.split(", ")])
+
+
 def client_ip_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per client text over both request logs, every line kept."""
     access = table(spark, data_dir, "access_log").select(
@@ -143,3 +185,31 @@ WITH c AS (SELECT regexp_extract(url, '[^/]*$') AS tail, CAST(count(*) AS BIGINT
            FROM visit_urls GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY visits DESC, tail) AS INTEGER) AS rank, tail, visits FROM c
 """
+
+_DATED_SQL = """
+WITH f AS (SELECT string_split(regexp_replace(line, ' +$', ''), ' ') AS f FROM access_log),
+dated AS (SELECT f[1] AS client, f[11] AS referrer, try_strptime(f[4], '[%d/%b/%Y:%H:%M:%S')::DATE AS day FROM f WHERE f[4][1] = '[')
+"""
+
+DAILY_METRICS_SQL = _DATED_SQL + """
+, r AS (SELECT day, referrer, count(*) AS n, row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, referrer) AS k
+        FROM dated WHERE referrer IS NOT NULL GROUP BY day, referrer),
+d AS (SELECT day, count(*) AS page_views, count(DISTINCT client) AS unique_visitors FROM dated WHERE day IS NOT NULL GROUP BY day)
+SELECT d.*, referrer AS top_referrer, coalesce(n, 0) AS top_referrer_hits FROM d LEFT JOIN r ON r.day = d.day AND k = 1
+"""
+
+RETENTION_SQL = _DATED_SQL + """
+, v AS (SELECT DISTINCT client, day, min(day) OVER (PARTITION BY client) AS first_day FROM dated WHERE day IS NOT NULL),
+c AS (SELECT first_day, count(DISTINCT client) AS cohort_size FROM v GROUP BY first_day)
+SELECT first_day, (day - first_day)::INT AS days_later, count(*) AS visitors, cohort_size, count(*) / cohort_size AS retention
+FROM v JOIN c USING (first_day) GROUP BY first_day, day, cohort_size
+"""
+
+ACCESS_TABLE_SQL = r"""
+WITH m AS (SELECT regexp_extract(line, '^([^ ]+) +[^ ]+ +[^ ]+ +\[([^\]]+)\] +"([^ "]+) ([^ "]+) ([^ "]+)" +([0-9]{3}) +([0-9]{1,18}|-) +"([^"]*)" +"([^"]*)" *$',
+                                 ['client', 'time', 'method', 'path', 'protocol', 'status', 'bytes', 'referrer', 'agent']) AS m FROM access_log),
+t AS (SELECT try_strptime(m.time, '%d/%b/%Y:%H:%M:%S %z')::TIMESTAMP AS moment, m FROM m)
+SELECT moment::DATE AS day, moment AS request_time, m.client, m.method, m.path, m.protocol, m.status::INT AS status, nullif(m.bytes, '-')::BIGINT AS bytes,
+       nullif(m.referrer, '-') AS referrer, nullif(m.agent, '-') AS user_agent
+FROM t WHERE moment IS NOT NULL
+"""
