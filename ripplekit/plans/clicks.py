@@ -7,13 +7,14 @@ cannot be decoded are set aside, never dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripplekit.functions.records import decode_click_value
 from ripplekit.operators.scan import Running, ordered_scan
 from ripplekit.operators.sessions import sessions
 from ripplekit.session import table, work_path
+from ripplekit.sources.files import write_split
 
 EVENT_COLUMNS = ["topic", "partition", "offset", "ts", "user_id", "event_time", "event_type", "product_id"]
 
@@ -40,18 +41,16 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return click_events(table(spark, data_dir, "click_records"))
 
 
-def click_decode_quarantine(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Decode records; write undecodable ones with their position to a
-    quarantine folder, counting valid and invalid records in the same pass."""
-    quarantine = quarantine or work_path(spark, "click_quarantine")
-    obs = Observation("click_decode")
-    decoded = decode_records(table(spark, data_dir, "click_records")).observe(
-        obs, F.count_if(F.col("valid")).alias("valid"), F.count_if(~F.col("valid")).alias("invalid")
-    )
-    decoded.where(~F.col("valid")).select("topic", "partition", "offset", "ts", "key", "value").write.mode(
-        "overwrite"
-    ).parquet(quarantine)
-    return events(spark, data_dir).select(
+def click_decode_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Decode records in one pass and return the events.
+
+    Events go to ``<out>/valid=true``, undecodable records with their position
+    and value to ``<out>/valid=false``; both are counted in the log.
+    """
+    out = out or work_path(spark, "decoded_clicks")
+    decoded = decode_records(table(spark, data_dir, "click_records"))
+    write_split(decoded, "valid", out, valid=F.count_if("valid"), invalid=F.count_if(~F.col("valid")))
+    return spark.read.schema(decoded.schema).parquet(out).where("valid").select(
         "topic", "partition", "offset", "user_id", "event_time", "event_type", "product_id"
     )
 

@@ -9,13 +9,14 @@ windows are epoch-aligned and half-open ``[start, end)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripplekit.functions.text import at
 from ripplekit.operators.scan import Running, ordered_scan
 from ripplekit.operators.sessions import sessions
 from ripplekit.session import table, work_path
+from ripplekit.sources.files import write_split
 
 WINDOW_MS = 5000
 DELAY_MS = 3000
@@ -45,22 +46,17 @@ def parse_keyed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_valid(lines: DataFrame) -> tuple[DataFrame, DataFrame, Observation]:
-    """Valid rows and rejected lines as two frames; the observation counts
-    rejected lines when either frame is first computed."""
-    obs = Observation("keyed_line_validation")
-    parsed = parse_keyed_lines(lines).observe(obs, F.count_if(~F.col("valid")).alias("rejected"),
-                                              F.count(F.lit(1)).alias("lines"))
-    return parsed.where("valid"), parsed.where(~F.col("valid")), obs
-
-
 def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_keyed_lines(table(spark, data_dir, "keyed_lines")).where("valid").drop("valid")
 
 
-def keyed_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with its parse result; rejected lines keep null fields."""
-    return parse_keyed_lines(table(spark, data_dir, "keyed_lines")).select("seq", "valid", "key", "event_ms", "value")
+def keyed_line_validation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Parse every line. Valid rows go to ``<out>/valid=true``, rejected lines,
+    with null fields, to ``<out>/valid=false``; their number is logged."""
+    out = out or work_path(spark, "validated_lines")
+    parsed = parse_keyed_lines(table(spark, data_dir, "keyed_lines")).drop("value_text")
+    write_split(parsed, "valid", out, rejected=F.count_if(~F.col("valid")))
+    return spark.read.schema(parsed.schema).parquet(out).select(*parsed.columns)
 
 
 def _ts(col: str = "event_ms") -> Column:
@@ -195,16 +191,18 @@ def count_window_tumbling(spark: SparkSession, data_dir: str, size: int = 5) ->
     return g.where(F.col("n") == size).select("key", "group_no", "total")
 
 
-def parity_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid row tagged with its parity route; the main output is empty."""
-    routed = route_by_parity(valid_rows(spark, data_dir))
-    return routed.where(F.col("route") != "main").select("seq", "route", "tagged")
+def parity_routes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Deliver even and odd values each to an output of their own, ``<out>/route=even``
+    and ``<out>/route=odd``, and return both. No row is left for a main output."""
+    out = out or work_path(spark, "parity_routes")
+    routed = route_by_parity(valid_rows(spark, data_dir)).select("seq", "route", "tagged")
+    write_split(routed, "route", out)
+    return spark.read.schema(routed.schema).parquet(out).select(*routed.columns)
 
 
 def route_by_parity(rows: DataFrame) -> DataFrame:
     """``route`` = 'even' / 'odd' by the value's parity, ``tagged`` = route
-    followed by the value. Consumers filter one route each, or write with
-    ``partitionBy('route')``; no row has route 'main'."""
+    followed by the value."""
     route = F.when(F.col("value") % 2 == 0, F.lit("even")).otherwise(F.lit("odd"))
     return rows.withColumn("route", route).withColumn("tagged", F.concat(F.col("route"), F.col("value").cast("string")))
 
