@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripplekit.llm.components import connected_components
-from ripplekit.llm.shared import MembershipFilter, stored, total_counts
+from ripplekit.llm.shared import MembershipFilter, stored
 from ripplekit.llm.wordhash import mix, shingles, slices, words
 from ripplekit.session import table
 
@@ -20,7 +20,10 @@ BLOCK_ENTRIES = 500_000
 #: Documents per shingle up to which all pairs are formed at once.
 SMALL_COLUMN = 16
 
-_CELLS = 1 << 19
+#: Shingles of which the occurrences are counted together, about.
+COUNTED_TOGETHER = 8_000_000
+
+_CELLS = 1 << 24
 _PARTS = 16
 
 
@@ -57,45 +60,87 @@ def _least_shared(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return np.minimum(_length(a, percent) - a, _length(b, percent) - b) + need
 
 
-def _rank_classes(summary: DataFrame) -> np.ndarray:
-    """How common the shingles of each hash cell are: 0 for ordinary, else the logarithm of the excess."""
-    counts = total_counts(summary, _PARTS, _CELLS // _PARTS).ravel()
-    usual = np.median(counts)
-    excess = counts - usual - 6 * np.sqrt(usual) - 16
-    return np.where(excess > 0, np.log2(np.maximum(excess, 1)) + 1, 0).astype(np.uint8)
-
-
 def _summarise(size: int):
-    """Name and size of every document's set, and how many sets hold a shingle of each hash cell."""
+    """Name and size of every document's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "node", "n", "part", "counts"]
-        cells, seen = np.zeros(_CELLS, np.uint32), set()
         for batch in batches:
             node, n = np.zeros(batch.num_rows, np.uint64), np.zeros(batch.num_rows, np.int64)
-            waiting: list[np.ndarray] = []
             for row, own in _sets(batch.column("text"), size):
                 n[row] = len(own)
                 if len(own):
-                    node[row] = name = _name(own)
-                    # The matrix holds each set once, so copies add nothing to its columns.
-                    if name not in seen:
-                        seen.add(name)
-                        waiting.append(own)
-                if len(waiting) == 1000 or row == batch.num_rows - 1 and waiting:
-                    cells += np.bincount((np.concatenate(waiting) >> np.uint64(45)).astype(np.int64), minlength=_CELLS).astype(np.uint32)
-                    waiting = []
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(node.view(np.int64), mask=n == 0), pa.array(n), pa.nulls(len(n), pa.int32()), pa.nulls(len(n), pa.binary())], names=names)
-        parts = [p.tobytes() for p in np.split(cells, _PARTS)]
-        none = pa.nulls(_PARTS, pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], names=names)
+                    node[row] = _name(own)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(node.view(np.int64), mask=n == 0), pa.array(n)], names=["doc_id", "node", "n"])
+
+    return run
+
+
+def _occurrences(size: int, slices: int):
+    """The shingles of a partition's distinct sets, dealt to slices of the hash range. The low half of a hash stands for it there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, entries = {}, 0
+
+        def flush() -> pa.RecordBatch:
+            token = np.concatenate(list(waiting.values()))
+            own = ((token >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(own, kind="stable")
+            starts = np.flatnonzero(np.diff(own[order], prepend=-1))
+            low = np.split(token[order].astype(np.uint32), starts[1:])
+            return pa.RecordBatch.from_arrays([pa.array(own[order][starts]), pa.array([part.tobytes() for part in low], pa.binary())], names=["slice", "low"])
+
+        for batch in batches:
+            for _, own in _sets(batch.column("text"), size):
+                if len(own) and (name := int(_name(own))) not in waiting:
+                    waiting[name] = own
+                    entries += len(own)
+                if entries >= 4 * BLOCK_ENTRIES:
+                    yield flush()
+                    waiting, entries = {}, 0
+        if waiting:
+            yield flush()
 
     return run
 
 
+def _common(parts: pa.Table) -> pa.Table:
+    """The shingles of a slice that more than ``SMALL_COLUMN`` sets hold, and the logarithm of that number."""
+    values, counts = np.unique(np.frombuffer(b"".join(parts.column("low").to_pylist()), np.uint32), return_counts=True)
+    held = counts > SMALL_COLUMN
+    return pa.table({"cell": pa.array(values[held] % _CELLS, pa.int32()), "class": pa.array((np.log2(counts[held]) + 1).astype(np.int32))})
+
+
+def _fill(cells: pa.Table) -> pa.Table:
+    """One part of the table of classes."""
+    place, width = cells.column("cell").to_numpy(), _CELLS // _PARTS
+    table = np.zeros(width, np.uint8)
+    table[place % width] = cells.column("class").to_numpy()
+    return pa.table({"part": pa.array([int(place[0]) // width], pa.int32()), "classes": pa.array([table.tobytes()], pa.binary())})
+
+
+def _rank_classes(texts: DataFrame, size: int, total: int) -> np.ndarray:
+    """How common shingles are: 0 for ordinary ones, else the logarithm of the number of sets.
+
+    All occurrences are counted exactly, slice by slice of the hash range. The
+    few common shingles go into a table of fixed size by their hash. An
+    ordinary shingle that shares a cell with one of them counts as common too,
+    which is harmless: any order of shingles that is the same for all sets will do.
+    """
+    found = texts.mapInArrow(_occurrences(size, total // COUNTED_TOGETHER + 64), "slice long, low binary").groupBy("slice").applyInArrow(_common, "cell int, class int")
+    cells = found.groupBy("cell").agg(F.max("class").alias("class"))
+    classes = np.zeros((_PARTS, _CELLS // _PARTS), np.uint8)
+    for row in cells.groupBy(F.floor(F.col("cell") / (_CELLS // _PARTS))).applyInArrow(_fill, "part int, classes binary").collect():
+        classes[row.part] = np.frombuffer(row.classes, np.uint8)
+    return classes.ravel()
+
+
+def _class(token: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    return classes[(token % np.uint64(_CELLS)).astype(np.int64)]
+
+
 def _shares(token: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Over how many blocks the sets of each shingle are dealt."""
-    return np.maximum(1, 2.0 ** classes[(token >> np.uint64(45)).astype(np.int64)] / BLOCK_ENTRIES).astype(np.uint64)
+    return np.maximum(1, 2.0 ** _class(token, classes) / BLOCK_ENTRIES).astype(np.uint64)
 
 
 def _incidence(size: int, percent: int, classes: np.ndarray, blocks: int):
@@ -128,7 +173,7 @@ def _incidence(size: int, percent: int, classes: np.ndarray, blocks: int):
                     continue
                 n = len(own)
                 length = _length(n, percent)
-                order = np.lexsort((own, classes[(own >> np.uint64(45)).astype(np.int64)]))[:length]
+                order = np.lexsort((own, _class(own, classes)))[:length]
                 waiting[name] = (own[order], n)
                 entries += length
                 if entries >= BLOCK_ENTRIES:
@@ -276,10 +321,9 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5, id_col:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    summary = stored(rows.mapInArrow(_summarise(size), "doc_id long, node long, n long, part int, counts binary"), "shingle-sets")
-    named = summary.where("n IS NOT NULL").select("doc_id", "node", "n")
-    classes = _rank_classes(summary.where("part IS NOT NULL").select(F.col("part").alias("slice"), "counts"))
+    named = stored(rows.mapInArrow(_summarise(size), "doc_id long, node long, n long"), "shingle-sets")
     total = named.agg(F.sum("n")).first()[0] or 0
+    classes = _rank_classes(rows.select("text"), size, total)
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total * (100 - percent) // 100 // BLOCK_ENTRIES + 1)
     texts = rows.select("text")
     entries = texts.mapInArrow(_incidence(size, percent, classes, blocks), "block long, token binary, node binary, n binary")
