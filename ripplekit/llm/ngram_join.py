@@ -23,6 +23,10 @@ SMALL_COLUMN = 16
 #: Shingles of which the occurrences are counted together, about.
 COUNTED_TOGETHER = 8_000_000
 
+#: Members of a large group that a set outside it meets in one turn, and turns at most, before it meets all.
+MET_AT_ONCE = 8
+MOST_TURNS = 4
+
 _CELLS = 1 << 24
 _PARTS = 16
 
@@ -302,6 +306,13 @@ def _decide(pairs: DataFrame, links: DataFrame | None, sets: DataFrame, percent:
     return links, labels
 
 
+def _grouped(opened: DataFrame, labels: DataFrame) -> DataFrame:
+    """The columns whose sets are in more than one component, with the largest of these."""
+    column = stored(opened.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "columns")
+    largest = column.groupBy("token", "component").count().groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1").select("token", "largest")
+    return column.join(largest, "token")
+
+
 def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` of their word shingles.
 
@@ -337,10 +348,24 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5, id_col:
 
     links, labels = _decide(pairs, None, sets, percent)
 
-    # Shingles of many sets: every set outside the column's largest group against all sets of other groups.
-    column = stored(opened.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "columns")
-    largest = column.groupBy("token", "component").count().groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1").select("token", "largest")
-    column = column.join(largest, "token")
+    # Shingles of many sets: first, sets outside the column's largest group meet some of its members, until this links few.
+    column = _grouped(opened, labels)
+    if not column.isEmpty():
+        members = _whole_sets(texts, column.select(F.col("node").alias("a"), F.col("node").alias("b")), size)
+        outside = column.where("component != largest").select("node").distinct().count()
+        for turn in range(MOST_TURNS):
+            spread = [F.min_by("node", F.xxhash64("node", F.lit(turn * MET_AT_ONCE + k))) for k in range(MET_AT_ONCE)]
+            met_here = column.where("component = largest").groupBy("token").agg(F.array_distinct(F.array(*spread)).alias("chosen"))
+            tried = column.where("component != largest").join(met_here, "token").select("node", F.explode("chosen").alias("other")).distinct()
+            tried = tried.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+            links = links.union(stored(_links(tried, members, percent), "links"))
+            labels = stored(connected_components(links), "labels")
+            column, before = _grouped(opened, labels), outside
+            outside = column.where("component != largest").select("node").distinct().count()
+            if 10 * outside > 9 * before or not outside:
+                break
+
+    # Then every set still outside meets all sets of other groups.
     x, y = column.where("component != largest").alias("x"), column.alias("y")
     portion = lambda n, of: -F.floor(-n * percent / of)
     need = portion(F.col("x.n") + F.col("y.n"), 100 + percent)
