@@ -69,8 +69,10 @@ def daily_web_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = views.groupBy("day", "client").agg(F.sum("views").alias("views")).groupBy("day").agg(
         F.sum("views").alias("page_views"), F.count(F.lit(1)).alias("unique_visitors")
     )
-    refs = views.where(F.col("referrer").isNotNull()).groupBy("day", "referrer").agg(F.sum("views").alias("n"))
-    best = refs.groupBy("day").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("referrer"))).alias("b"))
+    # No filter here: it would sink below the counting, which could then not be shared with the figures above.
+    refs = views.groupBy("day", "referrer").agg(F.sum("views").alias("n"))
+    named = F.when(F.col("referrer").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("referrer")))
+    best = refs.groupBy("day").agg(F.min(named).alias("b"))
     return daily.join(best, "day", "left").select(
         "day", "page_views", "unique_visitors",
         F.col("b.referrer").alias("top_referrer"), F.coalesce(-F.col("b.neg"), F.lit(0)).cast("bigint").alias("top_referrer_hits"),
