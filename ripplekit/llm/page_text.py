@@ -205,7 +205,7 @@ def _template_page(rng: random.Random) -> str:
         elif kind == "form":
             inner = "".join(f"<label>{sentence(1, 3)}</label><input>" for _ in range(rng.randint(1, 4))) + f"<p>{sentence(3, 20)}</p><button>{word()}</button>"
         elif kind == "comments":
-            inner = f"<h3>{sentence(1, 3)}</h3>" + "".join(f'<div class="{rng.choice(("comment", "reply", "comment-body"))}"><p>{sentence(3, 60)}</p></div>' for _ in range(rng.randint(1, 6)))
+            inner = f"<h3>{sentence(1, 3)}</h3>" + "".join(f'<div class="{rng.choice(("comment", "reply", "comment-body"))}"><p>{sentence(3, rng.choice((60, 60, 200)))}</p></div>' for _ in range(rng.randint(1, 6)))
         else:
             inner = rng.choice(("{}", "<p>{}</p>", "<h3>{}</h3><p>{}</p>", "<div>{}</div>")).replace("{}", sentence(3, 40))
         return opening + inner + end(opening)
@@ -218,7 +218,7 @@ def _template_page(rng: random.Random) -> str:
         for _ in range(rng.choice((1, 2, 4, 8, 16))):
             kind = rng.random()
             if kind < 0.7:
-                inner.append(rng.choice(("<p>{}</p>", "<p>{}</p>", "<p><b>{}<br>", "<div>{}</div>")).format("\x01" + sentence(1, rng.choice((2, 12, 80)))))
+                inner.append(rng.choice(("<p>{}</p>", "<p>{}</p>", "<p><b>{}<br>", "<div>{}</div>")).format("\x01" + sentence(1, rng.choice((2, 12, 80, 400)))))
             elif kind < 0.8:
                 inner.append(f"<h2>\x01{sentence(1, 8)}</h2>")
             elif kind < 0.9:
