@@ -19,6 +19,10 @@ MIN_MATCH = 5
 #: Share of an item's words that must lie in tiles.
 COVERAGE = 0.5
 
+#: Words that must lie in tiles at least; items with fewer must occur whole. Short
+#: questions often share their opening words and differ in the one that counts.
+LEAST_WORDS = 12
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -91,6 +95,7 @@ def contaminated(
     benchmark: DataFrame,
     min_match: int = MIN_MATCH,
     coverage: float = COVERAGE,
+    least_words: int = LEAST_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_id_col: str = "item_id",
@@ -104,9 +109,9 @@ def contaminated(
     is tiled. Case and punctuation do not count.
 
     Returns ``doc_id``, ``item_id``, ``coverage`` (share of the item's words in
-    tiles) and ``tiles`` (their number) for pairs at or above ``coverage``;
-    other documents have no row. Items of fewer than ``min_match`` words must
-    occur whole. Null and empty texts match nothing. Repeated rows give
+    tiles) and ``tiles`` (their number) for pairs at or above ``coverage`` with
+    ``least_words`` words in tiles; other documents have no row. Items of fewer
+    than ``least_words`` words must occur whole, in any order of their tiles. Null and empty texts match nothing. Repeated rows give
     repeated pairs; other columns are ignored.
     """
     items = _text(benchmark, item_id_col, item_text_col, "item_id").withColumn("item", F.monotonically_increasing_id())
@@ -146,7 +151,7 @@ def contaminated(
     rows = _text(docs, id_col, text_col, "doc_id").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     hits = stored(rows.mapInArrow(candidates, "row long, doc_id long, text string, seeds array<long>"), "candidates")
     matched = hits.select("row", F.explode("seeds").alias("seed")).join(seeds, "seed")
-    enough = F.sum("times") * min_match >= F.first("n_words") * F.lit(coverage)
+    enough = F.sum("times") * min_match >= F.greatest(F.first("n_words") * F.lit(coverage), F.least(F.first("n_words"), F.lit(least_words)))
     pairs = matched.groupBy("row", "item").agg(enough.alias("enough")).where("enough").select("row", "item")
     texts = pairs.join(hits.select("row", "doc_id", "text"), "row").join(items.select("item", "item_id", F.col("text").alias("item_text")), "item")
 
@@ -155,16 +160,19 @@ def contaminated(
             for first, end in slices(batch.column("text")):
                 part = batch.slice(first, end - first)
                 (doc, at), (item, item_at) = words(part.column("text")), words(part.column("item_text"))
-                covered, count = [], []
+                covered, count, kept = [], [], []
                 for k in range(part.num_rows):
                     own = item[item_at[k] : item_at[k + 1]]
                     found = tiles(own, doc[at[k] : at[k + 1]], min_match)
-                    covered.append(sum(t[2] for t in found) / len(own))
-                    count.append(len(found))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("item_id"), pa.array(covered, pa.float64()), pa.array(count, pa.int64())], names=["doc_id", "item_id", "coverage", "tiles"])
-
-    tiled = texts.select("doc_id", "item_id", "text", "item_text").mapInArrow(tile, "doc_id long, item_id long, coverage double, tiles long")
-    return tiled.where(F.col("coverage") >= coverage)
+                    tiled = sum(t[2] for t in found)
+                    if tiled >= max(coverage * len(own), min(len(own), least_words)):
+                        kept.append(k)
+                        covered.append(tiled / len(own))
+                        count.append(len(found))
+                ids = part.select(["doc_id", "item_id"]).take(pa.array(kept, pa.int64()))
+                yield pa.RecordBatch.from_arrays([*ids.columns, pa.array(covered, pa.float64()), pa.array(count, pa.int64())], names=["doc_id", "item_id", "coverage", "tiles"])
+
+    return texts.select("doc_id", "item_id", "text", "item_text").mapInArrow(tile, "doc_id long, item_id long, coverage double, tiles long")
 
 
 def documents_with_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
