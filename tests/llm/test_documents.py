@@ -156,3 +156,37 @@ def test_passages_of_repeated_words_and_with_gaps(spark):
     assert {(3, 2), (5, 4), (6, 4)} == set(found)
     covered = {k for a, b in found[5, 4] for k in range(a, b)}
     assert set(range(60)) | set(range(89, 149)) <= covered
+
+
+@pytest.mark.parametrize("every", [8, 10, 15])
+def test_passages_with_evenly_changed_words(spark, every):
+    rng, texts = random.Random(every), []
+    for _ in range(60):
+        passage = _words(rng, 60)
+        texts += [_words(rng, 50) + passage + _words(rng, 50), _words(rng, 30) + [w if k % every else "changed" for k, w in enumerate(passage)] + _words(rng, 30)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {(r.doc_id, r.source_id) for r in passages.shared_passages(docs).collect()}
+    assert all(a == b + 1 and b % 2 == 0 for a, b in found)
+    assert len(found) >= 54
+
+
+def test_passages_of_which_earlier_documents_hold_parts(spark):
+    rng, texts = random.Random(3), []
+    for _ in range(40):
+        passage = _words(rng, 60)
+        texts += [_words(rng, 30) + part + _words(rng, 30) for part in (passage[:40], passage[20:], passage, passage)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {(r.doc_id, r.source_id) for r in passages.shared_passages(docs).collect() if r.end - r.start >= 60}
+    assert {(k + 3, k + 2) for k in range(0, 160, 4)} <= found
+
+
+def test_questions_that_only_begin_alike_are_no_leak(spark):
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Name the three longest rivers of the continent and say where each of them ends")], "item_id bigint, text string")
+    texts = [
+        "What is the capital of Spain and why do people visit it",
+        "Quiz: what is the capital of France? Paris",
+        "Name the three longest rivers of the country",
+        "... say where each of them ends! Name the three longest rivers of the continent",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, items).collect()} == {(1, 1), (3, 2)}
