@@ -237,13 +237,13 @@ def order_click_rows(order_rows: DataFrame, click_rows: DataFrame) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB dialect), used by the tests.
-_EVENTS_SQL = """
+EVENTS_SQL = """
 WITH r AS (SELECT *, CASE WHEN json_valid(value) AND ltrim(value)[1] = '{' THEN value::JSON END AS j FROM click_records),
 p AS (SELECT *, j ->> '$.productID' AS product, j ->> '$.userID' AS user_id, lower(trim(j ->> '$.eventType', ' ')) AS kind FROM r WHERE j IS NOT NULL),
 e AS (SELECT * FROM p WHERE product IS NULL OR regexp_full_match(product, '-?[0-9]+'))
 """
 
-SESSION_FUNNEL_SQL = _EVENTS_SQL + """
+SESSION_FUNNEL_SQL = EVENTS_SQL + """
 , g AS (SELECT *, CASE WHEN ts - lag(ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
         FROM e WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts, partition, "offset")),
 s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts, partition, "offset" ROWS UNBOUNDED PRECEDING) AS session FROM g)
@@ -262,7 +262,7 @@ SELECT user_id, min(version) AS first_version, max(version) AS last_version, use
 FROM g GROUP BY user_id, user_name, user_age, run
 """
 
-CLICKS_WITH_CURRENT_USER_SQL = _EVENTS_SQL + """
+CLICKS_WITH_CURRENT_USER_SQL = EVENTS_SQL + """
 , v AS (SELECT version, min(loaded_at) AS since FROM user_snapshots GROUP BY version),
 c AS (SELECT e.*, (SELECT max_by(version, since) FROM v WHERE since <= e.ts) AS version FROM e)
 SELECT partition, "offset", c.user_id, j ->> '$.eventTime' AS event_time, j ->> '$.eventType' AS event_type, coalesce(product::INT, 0) AS product_id, user_name, user_age

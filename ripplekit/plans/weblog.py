@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripplekit.functions.text import at, fields, first_token
-from ripplekit.operators.scan import global_rank
+from ripplekit.operators.scan import global_rank, ordered_scan
 from ripplekit.session import table, work_path
 
 
@@ -96,6 +96,26 @@ _LINE = (
 )
 
 
+def page_transitions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """How often each page led straight to another, began a visit (from null) or ended one (to null).
+
+    A visitor's requests are numbered by an ordered scan, and each is joined to
+    the one before it by that number, so a busy visitor is spread over many tasks.
+    """
+    f = access_fields(table(spark, data_dir, "access_log").distinct())
+    at_time = F.when(at("f", 3).startswith("["), F.try_to_timestamp(F.substring(at("f", 3), 2, 1 << 20), F.lit("dd/MMM/yyyy:HH:mm:ss")))
+    requests = f.select(at("f", 0).alias("visitor"), F.unix_seconds(at_time).alias("time"), at("f", 6).alias("path")).where("time IS NOT NULL AND path <> ''")
+    numbered = ordered_scan(requests, ["visitor"], [F.col("time").asc(), F.col("path").asc()])
+    before = numbered.select("visitor", (F.col("seq") + 1).alias("seq"), F.col("time").alias("time_before"), F.col("path").alias("path_before"))
+    steps = numbered.join(before, ["visitor", "seq"], "full")
+    step = lambda origin, target: F.struct(origin.alias("from_path"), target.alias("to_path"))
+    no_page, one, other = F.lit(None).cast("string"), F.col("path_before"), F.col("path")
+    apart = F.col("time") - F.col("time_before") > gap_minutes * 60
+    moves = F.when(one.isNull() | other.isNull(), F.array(step(one, other))).when(apart, F.array(step(one, no_page), step(no_page, other))).otherwise(F.array(step(one, other)))
+    each = steps.select("visitor", F.inline(moves)).groupBy("from_path", "to_path", "visitor").agg(F.count(F.lit(1)).alias("times"))
+    return each.groupBy("from_path", "to_path").agg(F.sum("times").alias("transitions"), F.count(F.lit(1)).alias("visitors"))
+
+
 def load_access_log(lines: DataFrame, log_name: str, table_dir: str, quarantine_dir: str) -> None:
     """Add a log to the typed table in ``table_dir``, split by day.
 
@@ -215,3 +235,12 @@ SELECT moment::DATE AS day, moment AS request_time, m.client, m.method, m.path,
        nullif(m.referrer, '-') AS referrer, nullif(m.agent, '-') AS user_agent
 FROM t WHERE moment IS NOT NULL
 """
+
+PAGE_TRANSITIONS_SQL = """
+WITH f AS (SELECT string_split(line, ' ') AS f FROM (SELECT DISTINCT line FROM access_log)),
+q AS (SELECT f[1] AS visitor, try_strptime(f[4], '[%d/%b/%Y:%H:%M:%S') AS t, f[7] AS path FROM f WHERE f[7] <> ''),
+n AS (SELECT *, lag(t) OVER w AS t0, lag(path) OVER w AS p0, lead(t) OVER w AS t1 FROM q WHERE t IS NOT NULL WINDOW w AS (PARTITION BY visitor ORDER BY t, path)),
+m AS (SELECT visitor, CASE WHEN t - t0 <= INTERVAL 30 MINUTE THEN p0 END AS from_path, path AS to_path FROM n
+      UNION ALL SELECT visitor, path, NULL FROM n WHERE t1 IS NULL OR t1 - t > INTERVAL 30 MINUTE)
+SELECT from_path, to_path, count(*) AS transitions, count(DISTINCT visitor) AS visitors FROM m GROUP BY ALL
+"""
