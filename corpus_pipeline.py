@@ -51,12 +51,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mix the sources to their weights: one row per use of a document, sorted by ``position`` in training.
 
-    ``words`` says how many leading words of the text count.
+    ``words`` says how many leading words of the text count. Where the documents
+    have a column of either name, it stays and the new one gets an underscore.
     """
+    names = {c.lower() for c in docs.columns}
+    new = {c: next(c + "_" * k for k in range(len(names) + 1) if c + "_" * k not in names) for c in ("position", "words")}
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", size.alias("size"))
     ordered = training_order(mix_sources(rows))
-    return ordered.select("doc.row.*", "position", "words")
+    return ordered.select("doc.row.*", *[F.col(c).alias(name) for c, name in new.items()])
 
 
 STAGES = [
