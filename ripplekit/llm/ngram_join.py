@@ -23,9 +23,8 @@ SMALL_COLUMN = 16
 #: Shingles of which the occurrences are counted together, about.
 COUNTED_TOGETHER = 8_000_000
 
-#: Members of a large group that a set outside it meets in one turn, and turns at most, before it meets all.
-MET_AT_ONCE = 8
-MOST_TURNS = 4
+#: Set sizes are taken together in bands; a size is at most e^(1/16), 6%, larger than the least of its band.
+BANDS = 16
 
 _CELLS = 1 << 24
 _PARTS = 16
@@ -161,12 +160,13 @@ def _incidence(size: int, percent: int, classes: np.ndarray, blocks: int):
             token = np.concatenate([w[0] for w in waiting.values()])
             count = [len(w[0]) for w in waiting.values()]
             node, n = np.repeat(np.fromiter(waiting, np.uint64, len(waiting)), count), np.repeat([w[1] for w in waiting.values()], count).astype(np.int32)
+            at = np.concatenate([np.arange(k, dtype=np.int32) for k in count])
             # Very common shingles are dealt over several blocks, by set.
             block = (((token >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)) + mix(node) % _shares(token, classes)).astype(np.int64) % blocks
             order = np.argsort(block, kind="stable")
             ends = np.flatnonzero(np.diff(block[order], append=-1)) + 1
             cut = lambda values: pa.array([p.tobytes() for p in np.split(values[order], ends[:-1])], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(block[order][ends - 1]), cut(token), cut(node), cut(n)], names=["block", "token", "node", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(block[order][ends - 1]), cut(token), cut(node), cut(n), cut(at)], names=["block", "token", "node", "n", "at"])
 
         for batch in batches:
             for _, own in _sets(batch.column("text"), size):
@@ -189,26 +189,29 @@ def _incidence(size: int, percent: int, classes: np.ndarray, blocks: int):
     return run
 
 
-_PRODUCT = "a long, b long, shared long, centred long, least long, token long, node long, n int"
+_PRODUCT = "a long, b long, shared long, centred long, least long, token long, node long, n int, at int"
 
 
 def _product(percent: int, classes: np.ndarray):
     """Multiply a block by its transpose: pairs of sets and how many shingles they share here.
 
     Pairs too unlike in size are discarded. A shingle of many sets pairs them
-    with one of them only, counted as ``centred``, and its column is handed on.
+    with one of them only, that with the fewest rarer shingles, which is most
+    like the others. Such a pair counts as ``centred`` if what follows this
+    shingle in both sets can reach the similarity. The column is handed on.
     So is every column that was dealt over several blocks, however few of its
     sets are in this one, since they have yet to meet those in the others.
     """
 
     def run(parts: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(parts.column(name).to_pylist()), kind)
-        token, node, n = read("token", np.uint64), read("node", np.uint64), read("n", np.int32).astype(np.int64)
+        token, node = read("token", np.uint64), read("node", np.uint64)
+        n, at = read("n", np.int32).astype(np.int64), read("at", np.int32).astype(np.int64)
         order = np.lexsort((node, token))
         new = np.ones(len(order), bool)
         new[1:] = (np.diff(token[order]) != 0) | (np.diff(node[order]) != 0)
         order = order[new]
-        token, node, n = token[order], node[order], n[order]
+        token, node, n, at = token[order], node[order], n[order], at[order]
         starts = np.flatnonzero(np.diff(token, prepend=~token[:1]) != 0)
         widths = np.diff(np.append(starts, len(token)))
         wide = (widths > SMALL_COLUMN) | (_shares(token[starts], classes) > 1)
@@ -219,14 +222,14 @@ def _product(percent: int, classes: np.ndarray):
             lefts.append((of[:, None] + i).ravel())
             rights.append((of[:, None] + j).ravel())
         small = sum(map(len, lefts))
-        spread = mix(node)
         opened = [np.arange(s, s + w) for s, w in zip(starts[wide], widths[wide], strict=True)]
         for rows in opened:
-            lefts.append(np.full(len(rows), rows[np.argmin(spread[rows])]))
+            lefts.append(np.full(len(rows), rows[np.argmin(at[rows])]))
             rights.append(rows)
         left, right = np.concatenate(lefts), np.concatenate(rights)
         centred = np.arange(len(left)) >= small
-        fits = (left != right) & (_least_overlap(n[left], n[right], percent) <= np.minimum(n[left], n[right]))
+        rest = lambda rows: n[rows] - np.where(centred, at[rows], 0)
+        fits = (left != right) & (_least_overlap(n[left], n[right], percent) <= np.minimum(rest(left), rest(right)))
         left, right, centred = left[fits], right[fits], centred[fits]
         turned = node[left].view(np.int64) > node[right].view(np.int64)
         left, right = np.where(turned, right, left), np.where(turned, left, right)
@@ -248,6 +251,7 @@ def _product(percent: int, classes: np.ndarray):
                 "token": tail(token.view(np.int64), pa.int64()),
                 "node": tail(node.view(np.int64), pa.int64()),
                 "n": tail(n.astype(np.int32), pa.int32()),
+                "at": tail(at.astype(np.int32), pa.int32()),
             }
         )
 
@@ -313,6 +317,35 @@ def _grouped(opened: DataFrame, labels: DataFrame) -> DataFrame:
     return column.join(largest, "token")
 
 
+def _late_pairs(opened: DataFrame, met: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different components that only the shingles of many sets can bring together.
+
+    Sets are ordered from rare to common shingles. What two sets have in common
+    begins at their first common shingle, so neither may have used up too much
+    of its size before it. A set that differs too much from all others has done
+    so before the first shingle of many sets, and meets none.
+    """
+    portion = lambda n, of: -F.floor(-n * percent / of)
+    band = lambda n: F.floor(F.log(n) * BANDS)
+    column = _grouped(opened, labels)
+    # The least size in a band, rounded down, decides which sets can still meet one of that band.
+    outside = column.where("component != largest").withColumn("band", F.explode(F.sequence(band(portion(F.col("n"), 100)), band(F.col("n") * 100 / percent + 1))))
+    smallest = F.greatest(F.floor(F.exp(F.col("band") / BANDS) - 1e-6), portion(F.col("n"), 100))
+    x, y = outside.where(portion(F.col("n") + smallest, 100 + percent) <= F.col("n") - F.col("at")).alias("x"), column.withColumn("band", band("n")).alias("y")
+    need = portion(F.col("x.n") + F.col("y.n"), 100 + percent)
+    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
+    reach = need <= F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    meets = (F.col("x.token") == F.col("y.token")) & (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & once & reach
+    first = x.join(y, meets).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+
+    # Pairs that share rarer shingles too have met; those of many sets may add what they lack.
+    wide = opened.groupBy("node").agg(F.count("*").alias("wide"))
+    of = lambda name: wide.join(labels, "node", "left").select(F.col("node").alias(name), F.col("wide").alias(f"wide_{name}"), F.coalesce("component", "node").alias(f"of_{name}"))
+    short = met.where("centred = 0 AND shared < least").join(of("a"), "a").join(of("b"), "b")
+    short = short.where("of_a != of_b AND shared + least(wide_a, wide_b) >= least")
+    return first.withColumn("shared", F.lit(0)).union(short.select("a", "b", "shared")).groupBy("a", "b").agg(F.count("*").alias("times"), F.max("shared").alias("shared")).select("a", "b", (F.col("times") + F.col("shared")).alias("shared"))
+
+
 def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` of their word shingles.
 
@@ -337,44 +370,18 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5, id_col:
     classes = _rank_classes(rows.select("text"), size, total)
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total * (100 - percent) // 100 // BLOCK_ENTRIES + 1)
     texts = rows.select("text")
-    entries = texts.mapInArrow(_incidence(size, percent, classes, blocks), "block long, token binary, node binary, n binary")
+    entries = texts.mapInArrow(_incidence(size, percent, classes, blocks), "block long, token binary, node binary, n binary, at binary")
     product = stored(entries.groupBy("block").applyInArrow(_product(percent, classes), _PRODUCT), "overlaps")
     met = product.where("a IS NOT NULL").groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.sum("centred").alias("centred"), F.first("least").alias("least"))
     met = stored(met, "met")
-    pairs = met.where("shared + centred >= least").select("a", "b", (F.col("shared") + F.col("centred")).alias("shared"))
-    opened = product.where("node IS NOT NULL").select("token", "node", "n")
+    pairs = met.where("centred > 0 OR shared >= least").select("a", "b", (F.col("shared") + F.col("centred")).alias("shared"))
+    opened = product.where("node IS NOT NULL").select("token", "node", "n", "at")
 
     sets = _whole_sets(texts, pairs, size)
 
     links, labels = _decide(pairs, None, sets, percent)
 
-    # Shingles of many sets: first, sets outside the column's largest group meet some of its members, until this links few.
-    column = _grouped(opened, labels)
-    if not column.isEmpty():
-        members = _whole_sets(texts, column.select(F.col("node").alias("a"), F.col("node").alias("b")), size)
-        outside = column.where("component != largest").select("node").distinct().count()
-        for turn in range(MOST_TURNS):
-            spread = [F.min_by("node", F.xxhash64("node", F.lit(turn * MET_AT_ONCE + k))) for k in range(MET_AT_ONCE)]
-            met_here = column.where("component = largest").groupBy("token").agg(F.array_distinct(F.array(*spread)).alias("chosen"))
-            tried = column.where("component != largest").join(met_here, "token").select("node", F.explode("chosen").alias("other")).distinct()
-            tried = tried.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-            links = links.union(stored(_links(tried, members, percent), "links"))
-            labels = stored(connected_components(links), "labels")
-            column, before = _grouped(opened, labels), outside
-            outside = column.where("component != largest").select("node").distinct().count()
-            if 10 * outside > 9 * before or not outside:
-                break
-
-    # Then every set still outside meets all sets of other groups.
-    x, y = column.where("component != largest").alias("x"), column.alias("y")
-    portion = lambda n, of: -F.floor(-n * percent / of)
-    need = portion(F.col("x.n") + F.col("y.n"), 100 + percent)
-    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node"))
-    meets = (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & once & (need <= F.least("x.n", "y.n"))
-    late = x.join(y, meets).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), (need + 1 - portion(F.greatest("x.n", "y.n"), 100)).alias("least"))
-    late = late.groupBy("a", "b").agg(F.count("*").alias("wide"), F.first("least").alias("least"))
-    late = late.join(met.select("a", "b", "shared"), ["a", "b"], "left").where(F.col("wide") + F.coalesce("shared", F.lit(0)) >= F.col("least"))
-    late = stored(late.join(pairs, ["a", "b"], "left_anti").select("a", "b", (F.col("wide") + F.coalesce("shared", F.lit(0))).alias("shared")), "late-pairs")
+    late = stored(_late_pairs(opened, met, labels, percent).join(pairs, ["a", "b"], "left_anti"), "late-pairs")
     if not late.isEmpty():
         links, labels = _decide(late, links, _whole_sets(texts, late, size), percent)
 

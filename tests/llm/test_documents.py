@@ -72,6 +72,28 @@ def test_sets_of_very_common_shingles_meet_across_blocks(spark, monkeypatch):
     assert got == {k: 0 if k < 60 else k for k in range(65)}
 
 
+def test_sets_too_unlike_a_large_group_are_hardly_compared(spark, monkeypatch):
+    """A quarter of the copies differ too much from all others; comparing these with the whole group would grow with its square."""
+    rng, compared = random.Random(7), []
+    base, links = _words(rng, 200), ngram_join._links
+    texts = []
+    for k in range(240):
+        copy = list(base)
+        for place in rng.sample(range(0, 200, 5), 10 if k % 4 == 0 else 1 + k % 3):
+            copy[place] = f"new{k}-{place}"
+        texts.append(" ".join(copy))
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return links(pairs, *rest)
+
+    monkeypatch.setattr(ngram_join, "_links", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs).collect()}
+    assert got == {k: k if k % 4 == 0 else 1 for k in range(240)}
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_passages_and_reordered_items(spark, rows):
     found = {r.doc_id for r in passages.shared_passages(_frame(spark, rows)).collect()}
     assert {22, 23} <= found and not found & set(range(24, 34))
