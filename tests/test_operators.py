@@ -85,6 +85,14 @@ def test_ipv4_number_validates(spark):
     assert [r.n for r in got] == [3232261220, None, None, None, None, None, 0, 4294967295, None, None]
 
 
+def test_ipv4_number_computes_its_input_once(spark):
+    assert str(ipv4_number("client")).count("client") == 1
+    texts = [f"{k}.{k % 7}.255.{k:03}" for k in range(0, 300, 3)] + ["01.002.3.4", "1.2.3.4\n", "1.2.3", "1.2.3.4.5", " 1.2.3.4", "1..3.4", "", None]
+    got = spark.createDataFrame(list(enumerate(texts)), "k int, t string").select("k", ipv4_number("t").alias("n")).collect()
+    want = [((k * 256 + k % 7) * 256 + 255) * 256 + k if k < 256 else None for k in range(0, 300, 3)]
+    assert [r.n for r in sorted(got)] == [*want, ((1 * 256 + 2) * 256 + 3) * 256 + 4, *[None] * 7]
+
+
 def test_fields_tokens_and_urls(spark):
     df = spark.createDataFrame([("a  b c  ", "http://math.x.example/tom", "Hello  world\tx ")], "l string, u string, w string")
     r = df.select(
