@@ -79,7 +79,7 @@ def test_sets_too_unlike_a_large_group_are_hardly_compared(spark, monkeypatch):
     texts = []
     for k in range(240):
         copy = list(base)
-        for place in rng.sample(range(0, 200, 5), 10 if k % 4 == 0 else 1 + k % 3):
+        for place in rng.sample(range(0, 200, 5), 7 if k % 4 == 0 else 1 + k % 3):
             copy[place] = f"new{k}-{place}"
         texts.append(" ".join(copy))
 
