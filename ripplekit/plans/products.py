@@ -6,12 +6,20 @@ are sent again change nothing.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripplekit.plans.clicks import EVENTS_SQL, events
 from ripplekit.session import reliable_checkpoint
 
+#: What one block of the score table covers at most, about: products that its users know, products on offer, and similarities.
+BLOCK_KNOWN, BLOCK_OFFERS, BLOCK_PAIRS = 2_000_000, 4096, 4_000_000
+
+#: Scores and similarities that a task adds up at once, about.
+_AT_ONCE = 2_000_000
+
 
 def audiences(click_rows: DataFrame) -> DataFrame:
     """Each user and product that appear together in an event, once."""
@@ -40,23 +48,69 @@ def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_audiences(reliable_checkpoint(audiences(events(spark, data_dir))))
 
 
+def _best_offers(k: int):
+    """The ``k`` best products of one block for each of its users, from their products and the similarities to those on offer."""
+
+    def run(users: pa.Table, pairs: pa.Table) -> pa.Table:
+        source, other = pairs.column("product_id").to_numpy(), pairs.column("other").to_numpy()
+        order = np.argsort(source, kind="stable")
+        source, (offers, offer) = source[order], np.unique(other[order], return_inverse=True)
+        # Billionths and the rest are added apart: both sums are whole numbers that a double holds exactly.
+        high, low = (part.astype(float) for part in np.divmod(pairs.column("units").to_numpy()[order], 1_000_000_000))
+        lists = users.column("products").combine_chunks()
+        known, row = lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        first, last = np.searchsorted(source, known), np.searchsorted(source, known, "right")
+        width = len(offers)
+        work = np.cumsum(np.bincount(row, last - first, len(lists)) + width)
+        found, start = [], 0
+        while width and start < len(lists):
+            end = max(start + 1, int(np.searchsorted(work, (work[start - 1] if start else 0) + _AT_ONCE, "right")))
+            a, b = np.searchsorted(row, [start, end])
+            count = last[a:b] - first[a:b]
+            at = np.arange(count.sum()) + np.repeat(first[a:b] - np.cumsum(count) + count, count)
+            cell = np.repeat(row[a:b] - start, count) * width + offer[at]
+            sums = [np.bincount(cell, part[at], (end - start) * width).astype(np.int64) for part in (high, low)]
+            score = (sums[0] + (sums[1] + 500_000_000) // 1_000_000_000).reshape(end - start, width)
+            place = np.minimum(np.searchsorted(offers, known[a:b]), width - 1)
+            own = offers[place] == known[a:b]
+            score[row[a:b][own] - start, place[own]] = 0
+            user, product = np.nonzero(score)
+            value = score[user, product]
+            order = np.lexsort((product, -value, user))
+            user, product, value = user[order], product[order], value[order]
+            best = np.arange(len(user)) - np.searchsorted(user, user) < k
+            found.append((user[best] + start, offers[product[best]], value[best] / 1e9))
+            start = end
+        user, product, score = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0))
+        return pa.table({"user_id": users.column("user_id").take(pa.array(user)), "product_id": pa.array(product, pa.int32()), "score": score})
+
+    return run
+
+
 def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` products new to each user that are most like those they know.
 
     A product scores the sum of its similarities to the user's products. These
-    are added as decimals, so the score does not depend on their order.
+    are added as decimals, so the score does not depend on their order. The
+    table of users and products on offer is cut into blocks; a task adds up
+    the scores of one block and passes on only the best of each user.
     """
     known = reliable_checkpoint(audiences(events(spark, data_dir)))
-    pairs = shared_audiences(known).select("product_a", "product_b", F.col("similarity").cast("decimal(20,18)").alias("similarity"))
-    directed = pairs.select(F.explode(F.array(F.struct("product_a", "product_b"), F.struct(F.col("product_b").alias("product_a"), F.col("product_a").alias("product_b")))).alias("p"), "similarity")
-    towards = directed.select(F.col("p.product_a").alias("product_id"), F.col("p.product_b").alias("other"), "similarity")
-    offers = known.join(towards, "product_id").select("user_id", F.col("other").alias("product_id"), "similarity", F.lit(False).alias("known"))
-    # Known products take part in the same grouping, which then leaves them out.
-    owned = known.select("user_id", "product_id", F.lit(0).cast("decimal(20,18)").alias("similarity"), F.lit(True).alias("known"))
-    scored = offers.union(owned).groupBy("user_id", "product_id").agg(F.round(F.sum("similarity"), 9).cast("double").alias("score"), F.bool_or("known").alias("known"))
-    best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "product_id")
-    ranked = scored.where(~F.col("known") & (F.col("score") > 0)).withColumn("rank", F.row_number().over(best))
-    return ranked.where(F.col("rank") <= k).select("user_id", "rank", "product_id", "score")
+    units = (F.col("similarity").cast("decimal(19,18)") * F.lit(10**18).cast("decimal(19,0)")).cast("long")
+    pairs = reliable_checkpoint(shared_audiences(known).select("product_a", "product_b", units.alias("units")))
+    towards = pairs.toDF("product_id", "other", "units").union(pairs.select("product_b", "product_a", "units"))
+
+    size, similar = known.agg(F.count("*").alias("known"), F.count_distinct("product_id").alias("products")).first(), 2 * pairs.count()
+    across = max(size.products // BLOCK_OFFERS, similar // BLOCK_PAIRS) + 1
+    # Every block of users gets the similarities, so it has as many products of its own where memory allows.
+    down = size.known // min(max(similar, BLOCK_KNOWN // 20), BLOCK_KNOWN) + 1
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    users = known.groupBy("user_id").agg(F.collect_list("product_id").alias("products"))
+    users = users.withColumn("down", F.pmod(F.xxhash64("user_id"), F.lit(down)).cast("int")).withColumn("across", every(across))
+    towards = towards.withColumn("across", F.pmod(F.xxhash64("other"), F.lit(across)).cast("int")).withColumn("down", every(down))
+    best = users.groupBy("down", "across").cogroup(towards.groupBy("down", "across")).applyInArrow(_best_offers(k), "user_id string, product_id int, score double")
+    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "product_id")
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("user_id", "rank", "product_id", "score")
 
 
 # Expected-result SQL (DuckDB dialect), used by the tests.

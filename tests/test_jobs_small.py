@@ -1,13 +1,15 @@
 """Jobs on small tables built here, with the answers worked out by hand."""
 
 import datetime as dt
+import random
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from conftest import write_table
-from ripplekit.plans import clicks, keyed, orders, students, visits, weblog
+from ripplekit.plans import clicks, keyed, orders, products, students, visits, weblog
 from ripplekit.plans.keyed import firings_from_routes, with_watermark_routes
 
 KEYED = "seq bigint, line string"
@@ -116,3 +118,24 @@ def test_person_table_keeps_empty_names_and_existing_tables(spark, tmp_path):
         assert spark.table("taken").columns == ["one"]
     finally:
         spark.sql("DROP VIEW taken")
+
+
+def test_recommendations_put_together_from_blocks(spark, tmp_path, monkeypatch):
+    """Tasks add up whole scores of their blocks, and only the best of each user are ranked."""
+    for name, size in {"BLOCK_KNOWN": 60, "BLOCK_OFFERS": 10, "BLOCK_PAIRS": 200, "_AT_ONCE": 50}.items():
+        monkeypatch.setattr(products, name, size)
+    rng = random.Random(1)  # made-up click records for the test
+    known = {f"u{u}": {rng.randint(1, 40) for _ in range(rng.randint(1, 9))} for u in range(40)} | {"alone": {99}}
+    events = [(user, product) for user, own in known.items() for product in own] * 2
+    rows = [("t", 0, k, dt.datetime(2025, 6, 3), None, f'{{"userID": "{u}", "eventTime": "t", "eventType": "click", "productID": {p}}}') for k, (u, p) in enumerate(events)]
+    folder = str(tmp_path)
+    write_table(spark, folder, "click_records", rows, "topic string, partition int, offset bigint, ts timestamp, key string, value string")
+    fans = {p: {u for u, own in known.items() if p in own} for own in known.values() for p in own}
+    alike = lambda a, b: Decimal(repr(len(fans[a] & fans[b]) / len(fans[a] | fans[b])))
+    expected = set()
+    for user, own in known.items():
+        scores = {p: sum(alike(p, q) for q in own).quantize(Decimal("1e-9"), ROUND_HALF_UP) for p in fans if p not in own}
+        best = sorted((-score, p) for p, score in scores.items() if score > 0)[:3]
+        expected |= {(user, rank, p, float(-score)) for rank, (score, p) in enumerate(best, 1)}
+    got = products.product_recommendations(spark, folder, k=3).collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
