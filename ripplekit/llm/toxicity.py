@@ -37,7 +37,8 @@ def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             before = np.concatenate([np.zeros(1, np.uint64), word[:-1]])
             before[bounds[:-1][bounds[:-1] < bounds[1:]]] = 0
             group = np.repeat(part.column("fold").to_numpy() * 2 + part.column("toxic").to_numpy(), np.diff(bounds)).astype(np.uint64)
-            before = (before >> np.uint64(3) << np.uint64(3)) | group
+            # 45 bits tell the words before one word apart, and the bytes left empty take no room in the shuffle.
+            before = (before >> np.uint64(19) << np.uint64(3)) | group
             order = np.lexsort((before, word))
             word, before = word[order], before[order]
             new = np.append(True, (np.diff(word) != 0) | (np.diff(before) != 0))

@@ -126,6 +126,17 @@ def test_toxic_words_raise_the_score(spark):
     assert all((scores[k] >= 0.3) == (k % 5 == 0) for k in range(300, 400)) and scores[400] < 0.3
 
 
+def test_word_pairs_leave_bytes_empty_and_stay_apart():
+    import pyarrow as pa
+
+    text = " ".join(f"w{k} same" for k in range(20_000))
+    batch = pa.RecordBatch.from_pydict({"text": [text, text], "fold": [3, 3], "toxic": [0, 1]})
+    before = [b for part in toxicity._word_pairs(iter([batch])) for b in part.column("before").to_pylist()]
+    assert all(0 <= b < 2**48 for b in before)
+    # Each of 20,000 words comes before "same", and "same" or nothing before each of them, in both classes.
+    assert len(before) == 2 * 40_000 and len(set(before)) == 2 * 20_002
+
+
 def test_long_ordinary_texts_are_not_toxic(spark):
     rng = random.Random(4)  # invented words stand in for insults
 
