@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from ripplekit.llm import decontamination, exact_dedup, mixing, ngram_join, passages, toxicity
+from ripplekit.llm import components, decontamination, exact_dedup, mixing, ngram_join, passages, toxicity
 
 DOCS = "doc_id bigint, text string, source string, size int, digest string"
 
@@ -72,6 +72,35 @@ def test_sets_of_very_common_shingles_meet_across_blocks(spark, monkeypatch):
     assert got == {k: 0 if k < 60 else k for k in range(65)}
 
 
+def test_components_take_few_steps(spark, monkeypatch):
+    rng = random.Random(12)
+    chain, low = list(range(-20, 60)), {}
+    rng.shuffle(chain)
+    edges = list(zip(chain, chain[1:])) + [(rng.randint(100, 400), rng.randint(100, 400)) for _ in range(120)] + [(7, 7), (900, 900)]
+    for a, b in edges:
+        low.setdefault(a, a), low.setdefault(b, b)
+    for _ in low:
+        for a, b in edges:
+            low[a] = low[b] = min(low[a], low[b])
+    linked = {n for a, b in edges if a != b for n in (a, b)}
+    graph = spark.createDataFrame(edges, "a long, b long")
+
+    def found(group):
+        spark.sparkContext.setJobGroup(group, group)
+        rows = components.connected_components(graph).collect()
+        assert len(rows) == len(linked) and dict(map(tuple, rows)) == {n: low[n] for n in linked}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    # Every job leaves shuffle files behind, however little they hold.
+    assert found("together") <= 30
+    monkeypatch.setattr(components, "CONTRACTED_TOGETHER", 5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        found("in-pieces")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_sets_too_unlike_a_large_group_are_hardly_compared(spark, monkeypatch):
     """A quarter of the copies differ too much from all others; comparing these with the whole group would grow with its square."""
     rng, compared = random.Random(7), []
