@@ -29,16 +29,22 @@ def _least_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link nodes to the smallest one they reach, from links sorted by ``a`` and ``b``."""
+    """Link nodes to the smallest one they reach, from links sorted by ``a`` and ``b``.
+
+    ``unsettled`` marks what comes from links that were not yet all between a
+    smallest node and others that have no further link.
+    """
     waiting, count = [], 0
 
     def flush() -> tuple[pa.RecordBatch, tuple[np.ndarray, np.ndarray]]:
         a, b = (np.concatenate(part) for part in zip(*waiting, strict=True))
         node, least = _least_linked(a, b)
         moved = node != least
+        nearest = b[np.searchsorted(a, a)]
+        unsettled = np.full(moved.sum(), ((nearest < a) & (nearest != b)).any())
         # The last node may have more neighbours to come, which need its smallest one.
         first = np.searchsorted(a, a[-1])
-        return pa.RecordBatch.from_arrays([pa.array(node[moved]), pa.array(least[moved])], names=["a", "b"]), (a[first : first + 1], b[first : first + 1])
+        return pa.RecordBatch.from_arrays([pa.array(node[moved]), pa.array(least[moved]), pa.array(unsettled)], names=["a", "b", "unsettled"]), (a[first : first + 1], b[first : first + 1])
 
     for batch in batches:
         if batch.num_rows:
@@ -55,20 +61,17 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (``a``, ``b``, long) with the smallest node it is linked to.
 
-    Deals the links by node and contracts those of each task until nothing
-    changes: every node hands its neighbours the smallest node known to it, so
-    even long chains contract in few steps, and no step holds all neighbours of
-    a node in memory. Returns ``node`` and ``component``.
+    Deals the links by node and contracts those of each task until every node
+    is linked to the smallest one only: every node hands its neighbours the
+    smallest node known to it, so even long chains contract in few steps, and
+    no step holds all neighbours of a node in memory. A step costs one shuffle.
+    Returns ``node`` and ``component``.
     """
-    links = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    links, settled = edges.where("a != b").select("a", "b"), False
+    while not settled:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         dealt = both.repartition("a").sortWithinPartitions("a", "b")
-        links = stored(dealt.mapInArrow(_contract, "a long, b long").distinct(), "links")
-    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+        links = stored(dealt.mapInArrow(_contract, "a long, b long, unsettled boolean"), "links")
+        settled = links.where("unsettled").isEmpty()
+        links = links.select("a", "b")
+    return links.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("component")).distinct()

@@ -290,24 +290,29 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(test, "a long, b long")
 
 
-def _decide(pairs: DataFrame, links: DataFrame | None, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _decide(pairs: DataFrame, labels: DataFrame | None, sets: DataFrame, percent: int, few: int) -> DataFrame:
     """Compare ``pairs`` until each is linked, refuted, or within one component.
 
-    In two rounds every set meets the partner it shares most with; what is then
-    still apart is compared in full. Returns all links, and the component of each linked set.
+    While more than ``few`` are left, at most twice, every set meets only the
+    partner it shares most with; what is then still apart is compared in full.
+    Returns the component of each linked set, starting from the ``labels`` known before.
     """
-    for last in (False, False, True):
+    for turn in range(3):
+        last = turn == 2 or pairs.count() <= few
         chosen = pairs if last else pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
-        new = stored(_links(chosen.select("a", "b"), sets, percent), "links")
-        links = new if links is None else links.union(new)
-        labels = stored(connected_components(links), "labels")
-        if not last:
-            of = lambda name: labels.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
-            rest = pairs.join(chosen, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
-            pairs = stored(rest.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b", "shared"), "pairs")
-            if pairs.isEmpty():
-                break
-    return links, labels
+        links = stored(_links(chosen.select("a", "b"), sets, percent), "links")
+        if labels is None:
+            labels = stored(connected_components(links), "labels")
+        elif not links.isEmpty():
+            labels = stored(connected_components(links.union(labels.select("node", "component"))), "labels")
+        if last:
+            break
+        of = lambda name: labels.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+        rest = pairs.join(chosen, ["a", "b"], "left_anti").join(of("a"), "a", "left").join(of("b"), "b", "left")
+        pairs = stored(rest.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b", "shared"), "pairs")
+        if pairs.isEmpty():
+            break
+    return labels
 
 
 def _grouped(opened: DataFrame, labels: DataFrame) -> DataFrame:
@@ -379,11 +384,13 @@ def similar_documents(docs: DataFrame, percent: int = 75, size: int = 5, id_col:
 
     sets = _whole_sets(texts, pairs, size)
 
-    links, labels = _decide(pairs, None, sets, percent)
+    # A comparison for every second set costs less than looking for groups once more.
+    few = sets.count() // 2
+    labels = _decide(pairs, None, sets, percent, few)
 
     late = stored(_late_pairs(opened, met, labels, percent).join(pairs, ["a", "b"], "left_anti"), "late-pairs")
     if not late.isEmpty():
-        links, labels = _decide(late, links, _whole_sets(texts, late, size), percent)
+        labels = _decide(late, labels, _whole_sets(texts, late, size), percent, few)
 
     known = named.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = known.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))

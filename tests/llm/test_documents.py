@@ -123,6 +123,23 @@ def test_sets_too_unlike_a_large_group_are_hardly_compared(spark, monkeypatch):
     assert sum(compared) < 2 * len(texts)
 
 
+def test_groups_of_near_copies_are_found_in_few_jobs(spark):
+    """Every job has a cost of its own, however few rows it reads."""
+    rng, texts = random.Random(13), []
+    for group in range(6):
+        base = _words(rng, 150)
+        for k in range(30):
+            copy = list(base)
+            for place in rng.sample(range(0, 150, 5), 1 + k % 2):
+                copy[place] = f"new{group}-{k}-{place}"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    spark.sparkContext.setJobGroup("near-copies", "near-copies")
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs).collect()}
+    assert got == {k: k // 30 * 30 for k in range(180)}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("near-copies")) <= 85
+
+
 def test_passages_and_reordered_items(spark, rows):
     found = {r.doc_id for r in passages.shared_passages(_frame(spark, rows)).collect()}
     assert {22, 23} <= found and not found & set(range(24, 34))
